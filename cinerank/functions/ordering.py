@@ -27,3 +27,26 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     out = (sorted_df.join(F.broadcast(offsets), "_part")
            .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1))
     return out.drop("_mid", "_part", "_idx", "_offset")
+
+
+def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
+                        name: str = "pos") -> DataFrame:
+    """``df`` plus ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
+
+    Unlike ``row_number()`` over ``partitionBy(keys)``, a hot group is not moved into one task:
+    the range sort splits it across partitions, and each piece adds the sizes of the group's
+    pieces in earlier partitions. The per-piece table has at most one row per partition and group
+    piece, and its window is partitioned by group, so every window partition holds at most one row
+    per sorted partition.
+    """
+    sorted_df = (df.sort(*[F.col(k) for k in keys], *order)
+                 .withColumn("_mid", F.monotonically_increasing_id()))
+    sorted_df = (sorted_df.withColumn("_part", F.shiftright("_mid", 33))
+                 .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
+    pieces = (sorted_df.groupBy(*keys, "_part")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")))
+    w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    out = (sorted_df.join(pieces, [*keys, "_part"])
+           .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + 1))
+    return out.drop("_mid", "_part", "_idx", "_offset", "_first")

@@ -1,0 +1,53 @@
+"""Per-user taste state for the genre stream.
+
+State of one user: the films they rated (any rating) and, per genre, the accumulated weight and
+the smallest ``seq`` that credited it. Updates are sums, unions and minimums, so the result does
+not depend on how events are split into micro-batches or ordered inside one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+from cinerank.operators.taste import LIKE_THRESHOLD, PIVOT, TOP_GENRES
+
+STATE_SCHEMA = "seen array<bigint>, genre array<string>, weight array<double>, first_seq array<bigint>"
+OUTPUT_SCHEMA = ("user_id bigint, top_genres array<struct<genre_rank:int,genre:string,weight:double>>, "
+                 "seen array<bigint>")
+
+
+def update_taste(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one user's new events into the state; emit their top genres and seen films."""
+    (user_id,) = key
+    if state.exists:
+        seen_l, genre_l, weight_l, first_l = state.get
+        seen = set(int(x) for x in seen_l)
+        weights = {g: [float(w), int(f)] for g, w, f in zip(genre_l, weight_l, first_l)}
+    else:
+        seen, weights = set(), {}
+    for pdf in batches:
+        seen.update(int(x) for x in pdf["film_id"])
+        liked = pdf[(pdf["rating"] >= LIKE_THRESHOLD) & pdf["genres"].notna()]
+        if liked.empty:
+            continue
+        per_genre = liked[["genres", "rating", "seq"]].explode("genres").dropna(subset=["genres"])
+        if per_genre.empty:
+            continue
+        per_genre = per_genre.assign(w=per_genre["rating"] - PIVOT)
+        agg = per_genre.groupby("genres").agg(w=("w", "sum"), f=("seq", "min"))
+        for g, row in agg.iterrows():
+            cur = weights.get(g)
+            if cur is None:
+                weights[g] = [float(row["w"]), int(row["f"])]
+            else:
+                cur[0] += float(row["w"])
+                cur[1] = min(cur[1], int(row["f"]))
+    genres = sorted(weights)
+    state.update((sorted(seen), genres, [weights[g][0] for g in genres],
+                  [weights[g][1] for g in genres]))
+    ranked = sorted(((g, w, f) for g, (w, f) in weights.items() if w > 0),
+                    key=lambda t: (-t[1], t[2], t[0]))[:TOP_GENRES]
+    top = [{"genre_rank": i + 1, "genre": g, "weight": w} for i, (g, w, _) in enumerate(ranked)]
+    yield pd.DataFrame({"user_id": [int(user_id)], "top_genres": [top], "seen": [sorted(seen)]})
