@@ -66,7 +66,9 @@ def predict_ratings(model: ALSModel, test: DataFrame) -> DataFrame:
     """Predictions for test rows whose user and film both have factors; others are dropped."""
     rows = test.select("user_id", "film_id", "rating")
     return (model.transform(rows)
-            .select("user_id", "film_id", "rating", F.col("prediction").cast("float").alias("prediction")))
+            .select(F.col("user_id").cast("bigint").alias("user_id"),
+                    F.col("film_id").cast("bigint").alias("film_id"), "rating",
+                    F.col("prediction").cast("float").alias("prediction")))
 
 
 def evaluate_predictions(predictions: DataFrame) -> DataFrame:
