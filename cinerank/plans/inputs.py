@@ -11,7 +11,10 @@ from cinerank.sources import tables
 
 
 class Inputs:
-    """Typed readers over ``root/<table>.parquet``; each frame is built once per instance."""
+    """Typed readers over ``root/<table>.parquet``; each frame is built once per instance.
+
+    Inputs that would scan as fewer tasks than the cluster has cores are spread first.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -22,11 +25,11 @@ class Inputs:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return tables.read_ratings(self.spark, self.path("film_ratings"))
+        return tables.spread(tables.read_ratings(self.spark, self.path("film_ratings")))
 
     @cached_property
     def rating_log(self) -> DataFrame:
-        return tables.read_rating_log(self.spark, self.path("film_ratings"))
+        return tables.spread(tables.read_rating_log(self.spark, self.path("film_ratings")))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -38,11 +41,11 @@ class Inputs:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return tables.read_feed(self.spark, self.path("feed_messages"))
+        return tables.spread(tables.read_feed(self.spark, self.path("feed_messages")))
 
     @cached_property
     def page_changes(self) -> DataFrame:
-        return tables.read_page_changes(self.spark, self.path("page_changes"))
+        return tables.spread(tables.read_page_changes(self.spark, self.path("page_changes")))
 
     @cached_property
     def posters(self) -> DataFrame:
@@ -50,4 +53,4 @@ class Inputs:
 
     @cached_property
     def poster_responses(self) -> DataFrame:
-        return tables.read_poster_responses(self.spark, self.path("poster_responses"))
+        return tables.spread(tables.read_poster_responses(self.spark, self.path("poster_responses")))

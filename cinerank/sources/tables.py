@@ -82,6 +82,19 @@ def read_poster_responses(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.POSTER_RESPONSES).parquet(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A small table stored as one file scans as a single task, which leaves every core but one idle
+    for CPU-heavy decoding. Inputs that already scan into enough partitions (any large input) are
+    returned unchanged, so this never adds a shuffle at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def last_by_position(df: DataFrame, key: str, position: str) -> DataFrame:
     """The row with the largest ``position`` per ``key`` (ties broken arbitrarily)."""
     w = Window.partitionBy(key).orderBy(F.col(position).desc())
