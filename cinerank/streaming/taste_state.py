@@ -19,7 +19,11 @@ OUTPUT_SCHEMA = ("user_id bigint, top_genres array<struct<genre_rank:int,genre:s
 
 
 def update_taste(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold one user's new events into the state; emit their top genres and seen films."""
+    """Fold one user's new events into the state; emit their top genres and seen films.
+
+    Groups are small (one user's events in one micro-batch), so the fold walks plain lists rather
+    than paying pandas' per-operation overhead.
+    """
     (user_id,) = key
     if state.exists:
         seen_l, genre_l, weight_l, first_l = state.get
@@ -28,22 +32,20 @@ def update_taste(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
     else:
         seen, weights = set(), {}
     for pdf in batches:
-        seen.update(int(x) for x in pdf["film_id"])
-        liked = pdf[(pdf["rating"] >= LIKE_THRESHOLD) & pdf["genres"].notna()]
-        if liked.empty:
-            continue
-        per_genre = liked[["genres", "rating", "seq"]].explode("genres").dropna(subset=["genres"])
-        if per_genre.empty:
-            continue
-        per_genre = per_genre.assign(w=per_genre["rating"] - PIVOT)
-        agg = per_genre.groupby("genres").agg(w=("w", "sum"), f=("seq", "min"))
-        for g, row in agg.iterrows():
-            cur = weights.get(g)
-            if cur is None:
-                weights[g] = [float(row["w"]), int(row["f"])]
-            else:
-                cur[0] += float(row["w"])
-                cur[1] = min(cur[1], int(row["f"]))
+        films = pdf["film_id"].tolist()
+        seen.update(int(x) for x in films)
+        for genres, rating, seq in zip(pdf["genres"].tolist(), pdf["rating"].tolist(), pdf["seq"].tolist()):
+            if genres is None or rating < LIKE_THRESHOLD:
+                continue
+            w = float(rating) - PIVOT
+            for g in genres:
+                cur = weights.get(g)
+                if cur is None:
+                    weights[g] = [w, int(seq)]
+                else:
+                    cur[0] += w
+                    if seq < cur[1]:
+                        cur[1] = int(seq)
     genres = sorted(weights)
     state.update((sorted(seen), genres, [weights[g][0] for g in genres],
                   [weights[g][1] for g in genres]))
