@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import matching as M
 from cinerank.operators import trending as TR
 from cinerank.sources import speed_view as SV
-from cinerank.streaming.consumer import trend_state_batch
+from cinerank.streaming.consumer import COMPACT_EVERY, trend_state_batch
 
 
 @dataclass
@@ -42,7 +42,8 @@ class LivePaths:
         return os.path.join(self.root, "counters")
 
 
-def _live_batch(paths: LivePaths, index: DataFrame, wiki: str, window_sec: int, top: int):
+def _live_batch(paths: LivePaths, index: DataFrame, wiki: str, window_sec: int, top: int,
+                compact_every: int):
     def apply(lines: DataFrame, batch_id: int) -> None:
         lines = lines.persist()
         changes = M.decode_change_log(lines).persist()
@@ -53,7 +54,7 @@ def _live_batch(paths: LivePaths, index: DataFrame, wiki: str, window_sec: int,
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(paths.counters))
         trend_state_batch(matched, batch_id, paths.counts, paths.view, window_sec, top,
-                          "received_at", "line_no")
+                          "received_at", "line_no", compact_every)
         matched.unpersist()
         changes.unpersist()
         lines.unpersist()
@@ -61,10 +62,11 @@ def _live_batch(paths: LivePaths, index: DataFrame, wiki: str, window_sec: int,
 
 
 def start_live_trending(lines: DataFrame, films: DataFrame, paths: LivePaths, wiki: str = "enwiki",
-                        window_sec: int = TR.WINDOW_SEC, top: int = TR.TOP, trigger: dict | None = None):
+                        window_sec: int = TR.WINDOW_SEC, top: int = TR.TOP, trigger: dict | None = None,
+                        compact_every: int = COMPACT_EVERY):
     """Start the query over the streaming frame of ``(line_no, received_at, line)``."""
     index = M.title_index(films).persist()
-    writer = (lines.writeStream.foreachBatch(_live_batch(paths, index, wiki, window_sec, top))
+    writer = (lines.writeStream.foreachBatch(_live_batch(paths, index, wiki, window_sec, top, compact_every))
               .option("checkpointLocation", paths.checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
