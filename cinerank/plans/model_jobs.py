@@ -127,7 +127,8 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None, *,
     log.schema, catalog.schema
     store = store or ViewStore(out_dir or work_dir(spark, "views"))
 
-    ratings = inputs.ratings.persist()
+    ratings = inputs.ratings
+    # One row per film: small, and read by the catalog view, the prior and the chart.
     stats = C.item_rating_stats(ratings).persist()
     movies = C.enrich_catalog(catalog, stats)
     popular = C.popular_items(C.weighted_rating(movies, C.prior_mean(stats), m))
@@ -149,5 +150,4 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None, *,
     if model_path:
         als.save_model(run.model, model_path)
     stats.unpersist()
-    ratings.unpersist()
     return store.read(spark, "stats")
