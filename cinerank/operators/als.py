@@ -29,15 +29,17 @@ def training_rows(split: DataFrame) -> DataFrame:
 
 
 def train_als(train: DataFrame, rank: int = 64, max_iter: int = 10, reg: float = 0.08,
-              seed: int = 42, nonnegative: bool = True, num_blocks: int | None = None) -> ALSModel:
+              seed: int = 42, nonnegative: bool = True, num_blocks: int | None = None,
+              checkpoint_interval: int = 10) -> ALSModel:
     """Fit explicit-feedback ALS on ``(user_id, film_id, rating)``; null ratings are dropped.
 
-    The session's checkpoint folder is set first, so ALS cuts its lineage every few iterations.
+    The session's checkpoint folder is set first, so ALS cuts its lineage every
+    ``checkpoint_interval`` iterations (long runs would otherwise grow deep lineages).
     """
     shared_root(train.sparkSession)
     als = ALS(userCol="user_id", itemCol="film_id", ratingCol="rating", rank=rank,
               maxIter=max_iter, regParam=reg, nonnegative=nonnegative, implicitPrefs=False,
-              coldStartStrategy="drop", seed=seed, checkpointInterval=5)
+              coldStartStrategy="drop", seed=seed, checkpointInterval=checkpoint_interval)
     if num_blocks:
         als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     rows = train.filter(F.col("rating").isNotNull()).select(
