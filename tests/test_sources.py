@@ -79,3 +79,19 @@ def test_speed_view_upserts_are_idempotent(spark, scratch):
     assert SV.read_all(spark, root).filter(F.col("batch") == 1).count() == 1
     got = SV.read_speed_view(spark, root, spark.createDataFrame([("b",), ("zz",)], "view_key string"), 20)
     assert got.count() == 1
+
+
+def test_kafka_records_become_topic_messages(spark):
+    import datetime as dt
+    from cinerank.operators import events as E
+    from cinerank.sources.topics import from_kafka
+    t = dt.datetime(2026, 11, 1)
+    # Invented broker records.
+    rows = [(b"7", b'{"userId": 7, "movieId": 1, "rating": 4.0, "event_type": "rating"}', "t", 0, 5, t),
+            (b"1", b'{"movieId": 1, "event_type": "trending"}', "t", 2, 5, t)]
+    frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                        "timestamp timestamp")
+    msgs = from_kafka(frame)
+    assert msgs.select("seq").distinct().count() == 2
+    got = {r.seq: r.status for r in E.validate_feed_messages(msgs).collect()}
+    assert sorted(got.values()) == ["rating", "trending"]
