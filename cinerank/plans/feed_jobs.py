@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,25 @@ from cinerank.sources import speed_view as SV
 from cinerank.sources.topics import read_topic_stream, write_topic
 from cinerank.streaming import consumer as CS
 
+log = logging.getLogger(__name__)
+
 
 def _decoded(inputs: Inputs, keep_unparsed: bool = False) -> DataFrame:
     return E.decode_messages(inputs.feed, keep_unparsed)
 
 
 def validate_feed_messages(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Status and reason per message; bad messages are also written to a quarantine table."""
+    """Status and reason per message.
+
+    Bad messages are written with their raw payload to ``<dir>/messages`` and the number of
+    messages per status to ``<dir>/counts``, which is also logged.
+    """
     inputs = Inputs(spark, root)
     target = quarantine_dir or work_dir(spark, "quarantine")
-    E.quarantine(inputs.feed).write.mode("overwrite").parquet(target)
+    E.quarantine(inputs.feed).write.mode("overwrite").parquet(f"{target}/messages")
+    E.status_counts(inputs.feed).write.mode("overwrite").parquet(f"{target}/counts")
+    counts = {r.status: r.n for r in spark.read.parquet(f"{target}/counts").collect()}
+    log.info("topic messages per status: %s", counts)
     return E.validate_feed_messages(inputs.feed)
 
 

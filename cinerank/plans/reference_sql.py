@@ -85,7 +85,7 @@ live AS (
   SELECT * FROM timed
   WHERE sec BETWEEN (SELECT max(sec) FROM timed) - {window_sec} AND (SELECT max(sec) FROM timed)),
 per_film AS (
-  SELECT film_id, count(*)::DOUBLE AS score, min(seq) AS first_seq, arg_max(title, seq) AS title
+  SELECT film_id, count(*)::DOUBLE AS score, min(seq) AS first_seq, arg_max_null(title, seq) AS title
   FROM live GROUP BY film_id),
 trending AS (
   SELECT row_number() OVER (ORDER BY score DESC, first_seq, film_id)::INTEGER AS rank_pos,
@@ -174,8 +174,8 @@ _POSTER_URLS = """bases AS (
   WHERE regexp_extract(poster_url, '^(.*?/t/p/)', 1) <> '' GROUP BY 1),
 chosen AS (SELECT coalesce((SELECT arg_max(base, (n, base)) FROM bases), 'https://image.tmdb.org/t/p/') AS base),
 final AS (
-  SELECT film_id, arg_max(tmdb_ref, response_id) AS tmdb_ref, arg_max(http_status, response_id) AS http_status,
-         arg_max(body, response_id) AS body
+  SELECT film_id, arg_max_null(tmdb_ref, response_id) AS tmdb_ref,
+         arg_max_null(http_status, response_id) AS http_status, arg_max_null(body, response_id) AS body
   FROM poster_responses GROUP BY film_id),
 typed AS (
   SELECT *, coalesce(json_valid(body), false)
