@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als
 from cinerank.plans.inputs import Inputs
+from cinerank.session import session_key
 
 
 @dataclass
@@ -37,7 +38,7 @@ _RUNS: dict[tuple, ModelRun] = {}
 def model_run(inputs: Inputs, rank: int = 64, max_iter: int = 10, reg: float = 0.08,
               seed: int = 42, train_fraction: float = 0.8, split_seed: int = 42) -> ModelRun:
     """The split and the model fitted on its training side, cached per configuration."""
-    key = (inputs.spark.sparkContext.applicationId, inputs.root, rank, max_iter, reg, seed,
+    key = (session_key(inputs.spark), inputs.root, rank, max_iter, reg, seed,
            train_fraction, split_seed)
     run = _RUNS.get(key)
     if run is None:

@@ -37,6 +37,29 @@ def build_session(app_name: str = "cinerank", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has no handle to it."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def session_key(spark: SparkSession) -> str:
+    """An identifier of the running application, for caches that must not outlive it."""
+    sc = _context(spark)
+    if sc is not None:
+        return sc.applicationId
+    return spark.conf.get("spark.app.id", str(id(spark)))
+
+
+def default_parallelism(spark: SparkSession) -> int:
+    sc = _context(spark)
+    if sc is not None:
+        return sc.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
@@ -44,14 +67,15 @@ def shared_root(spark: SparkSession) -> str:
     fresh private folder, recorded back into the session so every later call agrees.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = _context(spark)
     if not root:
-        master = spark.sparkContext.master
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cinerank-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cinerank import schemas
 from cinerank.functions.text import genre_list, utrim
+from cinerank.session import default_parallelism
 
 # Column names of the original CSV files, mapped to ours.
 CSV_RENAMES = {"userId": "user_id", "movieId": "film_id", "tmdbId": "tmdb_ref", "imdbId": "imdb_ref",
@@ -89,8 +90,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     for CPU-heavy decoding. Inputs that already scan into enough partitions (any large input) are
     returned unchanged, so this never adds a shuffle at scale.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
+    want = min_partitions or default_parallelism(df.sparkSession)
+    try:
+        have = df.rdd.getNumPartitions()
+    except Exception:
         return df
-    return df.repartition(want)
+    return df if have >= want else df.repartition(want)
 
