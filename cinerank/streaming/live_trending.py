@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import matching as M
 from cinerank.operators import trending as TR
 from cinerank.sources import speed_view as SV
-from cinerank.streaming.consumer import COMPACT_EVERY, trend_state_batch
+from cinerank.streaming.consumer import COMPACT_EVERY, hold, release, trend_state_batch
 
 
 @dataclass
@@ -68,7 +68,18 @@ def start_live_trending(lines: DataFrame, films: DataFrame, paths: LivePaths, wi
     index = M.title_index(films).persist()
     writer = (lines.writeStream.foreachBatch(_live_batch(paths, index, wiki, window_sec, top, compact_every))
               .option("checkpointLocation", paths.checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    hold(query, [index])
+    return query
+
+
+def run_live_trending(lines: DataFrame, films: DataFrame, paths: LivePaths, **options) -> None:
+    """Run the query until the source is drained, then release what it cached."""
+    query = start_live_trending(lines, films, paths, **options)
+    query.awaitTermination()
+    release(query)
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def live_list(spark: SparkSession, paths: LivePaths) -> DataFrame:
