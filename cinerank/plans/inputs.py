@@ -13,7 +13,9 @@ from cinerank.sources import tables
 class Inputs:
     """Typed readers over ``root/<table>.parquet``; each frame is built once per instance.
 
-    Inputs that would scan as fewer tasks than the cluster has cores are spread first.
+    The topic and the change feed are decoded row by row (JSON, regular expressions); when they
+    scan as fewer tasks than the cluster has cores they are spread first. The other tables feed
+    cheap aggregates, for which an extra shuffle costs more than it saves.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -25,11 +27,11 @@ class Inputs:
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return tables.spread(tables.read_ratings(self.spark, self.path("film_ratings")))
+        return tables.read_ratings(self.spark, self.path("film_ratings"))
 
     @cached_property
     def rating_log(self) -> DataFrame:
-        return tables.spread(tables.read_rating_log(self.spark, self.path("film_ratings")))
+        return tables.read_rating_log(self.spark, self.path("film_ratings"))
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -53,4 +55,4 @@ class Inputs:
 
     @cached_property
     def poster_responses(self) -> DataFrame:
-        return tables.spread(tables.read_poster_responses(self.spark, self.path("poster_responses")))
+        return tables.read_poster_responses(self.spark, self.path("poster_responses"))
