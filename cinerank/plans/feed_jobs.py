@@ -13,7 +13,7 @@ from cinerank.operators import events as E
 from cinerank.operators import taste as TS
 from cinerank.operators import trending as TR
 from cinerank.plans.inputs import Inputs
-from cinerank.session import work_dir
+from cinerank.session import default_parallelism, work_dir
 from cinerank.sources import speed_view as SV
 from cinerank.sources.topics import read_topic_stream, write_topic
 from cinerank.streaming import consumer as CS
@@ -159,8 +159,9 @@ def _consume(spark: SparkSession, root: str, genres: bool, trending: bool, cap:
     inputs = Inputs(spark, root)
     paths = CS.ConsumerPaths(work_dir(spark, "consumer"))
     source = inputs.path("feed_messages")
+    spread = default_parallelism(spark)
     CS.run_consumer(spark, lambda: read_topic_stream(spark, schemas.FEED_MESSAGES, folder=source,
-                                                     max_files=max_files),
+                                                     max_files=max_files, spread_to=spread),
                     inputs.catalog, paths, cap, top_n, window_sec, top, genres, trending)
     return paths
 
