@@ -126,7 +126,9 @@ def read_event_stream(spark: SparkSession, root: str, out_dir: str | None = None
 
 def _day_batches(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
     decoded = E.decode_messages(inputs.feed, keep_unparsed=True).filter(F.col("msg_key").isNotNull())
-    decoded = decoded.withColumn("batch", F.unix_date(F.to_date("arrived_at")).cast("bigint"))
+    # UTC day of arrival, from epoch time so the session time zone plays no part.
+    day = F.floor(F.unix_micros("arrived_at") / F.lit(86_400_000_000)).cast("bigint")
+    decoded = decoded.withColumn("batch", day)
     keys = decoded.select(F.col("msg_key").alias("view_key"), "batch").distinct()
     items = decoded.filter(F.col("film_id").isNotNull()).select(
         F.col("msg_key").alias("view_key"), "batch", "seq", "film_id")

@@ -78,3 +78,14 @@ def test_popularity_chart_thresholds(spark, data_dir, m):
     root = os.path.join(data_dir, "sf0.01")
     sql = f"WITH {_popular(m)} SELECT * FROM popular"
     assert compare(catalog_jobs.popular_items(spark, root, m=m), root, sql) == []
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for name in ["write_speed_view", "trending_items", "match_funnel", "stream_live_trending"]:
+            assert compare(JOBS[name](spark, root), root, STATEMENTS[name]) == [], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
