@@ -28,11 +28,12 @@ def item_rating_stats(ratings: DataFrame) -> DataFrame:
 def enrich_catalog(films: DataFrame, stats: DataFrame) -> DataFrame:
     """The ``movies`` view: every catalog film with its year, 3-decimal mean and count.
 
-    Unrated films get 0.0 and 0; rated ids outside the catalog are dropped.
+    Unrated films get 0.0 and 0; rated ids outside the catalog are dropped. ``films`` is the
+    catalog as read (its stored genre text is ``genres_raw``) or the raw table (``genres``).
     """
+    genres = F.col("genres_raw" if "genres_raw" in films.columns else "genres").alias("genres")
     s = stats.select("film_id", "avg_rating", "num_ratings")
-    return (films.select("film_id", "title", F.col("genres_raw").alias("genres")
-                         if "genres_raw" in films.columns else "genres")
+    return (films.select("film_id", "title", genres)
             .join(s, "film_id", "left")
             .select("film_id", "title", "genres",
                     release_year("title").alias("year"),

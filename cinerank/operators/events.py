@@ -17,9 +17,6 @@ from cinerank.functions.ordering import with_position
 EVENT_FIELDS = ["seq", "msg_key", "arrived_at", "user_id", "film_id", "rating", "ts",
                 "event_type", "source", "title", "wiki_title", "wiki_user"]
 
-RATING_PAYLOAD = ["userId", "movieId", "rating", "timestamp", "event_type"]
-TRENDING_PAYLOAD = ["movieId", "title", "event_type", "source", "wiki_title", "wiki_user", "timestamp"]
-
 
 def decode_messages(messages: DataFrame, keep_unparsed: bool = False) -> DataFrame:
     """Typed event fields of every message whose payload is a JSON object.
@@ -47,10 +44,10 @@ def decode_messages(messages: DataFrame, keep_unparsed: bool = False) -> DataFra
     return out if keep_unparsed else out.filter("parsed")
 
 
-def is_trending(df_event_type: Column | None = None, df_source: Column | None = None) -> Column:
+def is_trending(event_type: Column | None = None, source: Column | None = None) -> Column:
     """Routing predicate, null-safe: typed trending or sourced from the wiki feed."""
-    et = F.col("event_type") if df_event_type is None else df_event_type
-    src = F.col("source") if df_source is None else df_source
+    et = F.col("event_type") if event_type is None else event_type
+    src = F.col("source") if source is None else source
     return et.eqNullSafe("trending") | src.eqNullSafe("wikipedia")
 
 
