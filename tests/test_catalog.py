@@ -89,3 +89,15 @@ def test_sample_orders_nulls_first(spark):
     assert got == [(1, 2, 4.0), (1, 5, None), (1, 5, 2.0)]
     assert C.sample_ratings(df, 10).count() == 4
     assert df.filter(F.col("rating").isNull()).count() == 1
+
+
+def test_null_ratings_count_nowhere(spark):
+    rows = [(1, 5, None), (1, 5, None), (2, 6, 4.5), (2, 6, None)]
+    df = spark.createDataFrame(rows, "user_id long, film_id long, rating float")
+    stats = {r.film_id: (r.avg_rating, r.num_ratings) for r in C.item_rating_stats(df).collect()}
+    assert stats == {5: (None, 0), 6: (4.5, 1)}
+    assert abs(C.prior_mean(C.item_rating_stats(df)).first()[0] - 4.5) < 1e-12
+    assert [(r.user_id, r.film_id) for r in C.user_history(df).collect()] == [(2, 6)]
+    assert [(r.rating, r.n) for r in C.rating_histogram(df).collect()] == [(4.5, 1)]
+    stats_rows = dict(C.run_stats(df, fx.catalog(spark), 1.0, 1.0).collect())
+    assert stats_rows["num_ratings"] == "4" and stats_rows["num_users"] == "2"

@@ -121,3 +121,19 @@ def test_trending_closed_window_and_ties(spark):
     assert [(r.film_id, r.score) for r in upto10.collect()] == [(1, 2.0), (2, 2.0)]
     upto11 = TR.trending_items(df, window_sec=10)
     assert [(r.film_id, r.score) for r in upto11.collect()] == [(2, 2.0), (1, 1.0), (3, 1.0)]
+
+
+def test_trending_title_comes_from_the_latest_event_even_if_null(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 11, 1)
+    rows = [(1, 7, "Old", base), (2, 7, None, base + dt.timedelta(seconds=1)), (3, 8, "Other", base)]
+    df = spark.createDataFrame(rows, "seq long, film_id long, title string, arrived_at timestamp")
+    got = {r.film_id: (r.title, r.score) for r in TR.trending_items(df).collect()}
+    assert got == {7: (None, 2.0), 8: ("Other", 1.0)}
+
+
+def test_wiki_source_without_type_is_trending(spark):
+    msgs = _messages(spark, ['{"movieId": 4, "source": "wikipedia"}', '{"movieId": 4, "source": "Wikipedia"}',
+                             '{"userId": 2, "movieId": 4, "rating": 3, "event_type": null}'])
+    got = [(r.status, r.reason) for r in E.validate_feed_messages(msgs).orderBy("seq").collect()]
+    assert got == [("trending", None), ("bad", "missing_field"), ("rating", None)]
