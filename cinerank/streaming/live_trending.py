@@ -66,6 +66,8 @@ def start_live_trending(lines: DataFrame, films: DataFrame, paths: LivePaths, wi
                         compact_every: int = COMPACT_EVERY):
     """Start the query over the streaming frame of ``(line_no, received_at, line)``."""
     index = M.title_index(films).persist()
+    # Lines per micro-batch also show up in the query's progress reports.
+    lines = lines.observe("change_feed", F.count(F.lit(1)).alias("lines"))
     writer = (lines.writeStream.foreachBatch(_live_batch(paths, index, wiki, window_sec, top, compact_every))
               .option("checkpointLocation", paths.checkpoint))
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
