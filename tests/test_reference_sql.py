@@ -89,3 +89,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
             assert compare(JOBS[name](spark, root), root, STATEMENTS[name]) == [], name
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_large_sample_cut_on_the_biggest_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    assert compare(catalog_jobs.sample_ratings(spark, root), root, STATEMENTS["sample_ratings"]) == []
