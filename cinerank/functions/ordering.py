@@ -50,3 +50,19 @@ def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
     out = (sorted_df.join(pieces, [*keys, "_part"])
            .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + 1))
     return out.drop("_mid", "_part", "_idx", "_offset", "_first")
+
+
+# Above this many rows a top-n merge (n rows from every partition into one task) costs more than
+# numbering the rows where they are.
+TOP_N_MERGE_LIMIT = 10_000
+
+
+def first_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of ``df`` in ``order`` (which should be total).
+
+    Small ``n`` uses Spark's top-n (each partition keeps ``n`` rows, one task merges them); larger
+    ``n`` filters on distributed positions, so no task ever holds more than its own partition.
+    """
+    if n <= TOP_N_MERGE_LIMIT:
+        return df.orderBy(*order).limit(n)
+    return with_position(df, order, "_first_n_pos").filter(F.col("_first_n_pos") <= n).drop("_first_n_pos")

@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinerank.functions.ordering import first_n
 from cinerank.session import shared_root
 
 _MASK53 = (1 << 53) - 1
@@ -85,7 +86,7 @@ def evaluate_predictions(predictions: DataFrame) -> DataFrame:
 def select_users(ratings: DataFrame, n: int = 0) -> DataFrame:
     """Distinct users; with ``n > 0`` the ``n`` smallest ids."""
     users = ratings.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    return users.orderBy("user_id").limit(n) if n and n > 0 else users
+    return first_n(users, [F.col("user_id")], n) if n and n > 0 else users
 
 
 def _typed_recs(nested: DataFrame) -> DataFrame:

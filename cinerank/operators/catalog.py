@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.ordering import with_position
+from cinerank.functions.ordering import first_n
 from cinerank.functions.text import genre_list, release_year
 
 # Metric names of the stats view, in display order.
@@ -139,12 +139,7 @@ def user_history(ratings: DataFrame, users: DataFrame | None = None, k: int = 10
 
 
 def sample_ratings(ratings: DataFrame, n: int = 300_000) -> DataFrame:
-    """The first ``n`` rating rows by user, film, time and rating (nulls first), for quick runs.
-
-    ``n`` is large, so the cut is made on distributed positions rather than a top-n merge, which
-    would gather up to ``n`` rows from every partition into one task.
-    """
+    """The first ``n`` rating rows by user, film, time and rating (nulls first), for quick runs."""
     order = [F.col("user_id").asc(), F.col("film_id").asc(), F.col("rated_at").asc(),
              F.col("rating").asc_nulls_first()]
-    numbered = with_position(ratings.select("user_id", "film_id", "rating", "rated_at"), order, "_pos")
-    return numbered.filter(F.col("_pos") <= n).drop("_pos")
+    return first_n(ratings.select("user_id", "film_id", "rating", "rated_at"), order, n)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.json_fields import is_object, json_string, parse
+from cinerank.functions.ordering import first_n
 
 # Public prefix of the poster image service and the default image size.
 IMAGE_BASE = "https://image.tmdb.org/t/p/"
@@ -23,8 +24,9 @@ def poster_targets(movies: DataFrame, popular: DataFrame, recommended: DataFrame
     if recommended is not None:
         parts.append(recommended.select("film_id"))
     if limit and limit > 0:
-        parts.append(movies.orderBy(F.col("num_ratings").desc(), F.col("film_id").asc())
-                     .limit(limit).select("film_id"))
+        parts.append(first_n(movies.select("film_id", "num_ratings"),
+                             [F.col("num_ratings").desc(), F.col("film_id").asc()], limit)
+                     .select("film_id"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

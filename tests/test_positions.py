@@ -30,3 +30,15 @@ def test_group_positions_with_a_hot_group(spark):
         by_key.setdefault(k, []).append(seq)
     want = {(k, s, i + 1) for k, seqs in by_key.items() for i, s in enumerate(sorted(seqs))}
     assert {(r.k, r.seq, r.pos) for r in got} == want
+
+
+def test_first_n_both_ways_agree(spark, monkeypatch):
+    from cinerank.functions import ordering
+    rows = [(i % 13, (i * 7919) % 1000) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b long").repartition(5)
+    order = [F.col("a").desc(), F.col("b").asc()]
+    want = sorted(rows, key=lambda r: (-r[0], r[1]))[:300]
+    small = [(r.a, r.b) for r in ordering.first_n(df, order, 300).collect()]
+    monkeypatch.setattr(ordering, "TOP_N_MERGE_LIMIT", 10)
+    large = [(r.a, r.b) for r in ordering.first_n(df, order, 300).collect()]
+    assert sorted(small) == sorted(want) == sorted(large)
