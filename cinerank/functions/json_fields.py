@@ -7,7 +7,7 @@ null instead of being coerced, and a payload that is an array or a scalar is not
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,31 @@ def json_number(parsed: Column, field: str) -> Column:
 def json_string(parsed: Column, field: str) -> Column:
     """The field when it is a JSON string, else null."""
     return F.when(_kind(parsed, field) == "STRING", F.try_variant_get(parsed, _path(field), "string"))
+
+
+def _typed(value: Column, kind: str) -> Column:
+    t = F.schema_of_variant(value)
+    if kind == "int":
+        return F.when(t == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    if kind == "int32":
+        return F.when(t == "BIGINT", F.try_variant_get(value, "$", "int"))
+    if kind == "number":
+        numeric = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+        return F.when(numeric, F.try_variant_get(value, "$", "double"))
+    if kind == "string":
+        return F.when(t == "STRING", F.try_variant_get(value, "$", "string"))
+    raise ValueError(f"unknown kind {kind!r}")
+
+
+def with_fields(df: DataFrame, parsed: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+    """``df`` plus one typed column per JSON field of the VARIANT column ``parsed``.
+
+    ``fields`` maps output names to ``(json field, kind)``, kind being ``int``, ``int32``,
+    ``number`` or ``string``. The object is split into its fields once per row (one struct cast),
+    then each field's token kind is checked, which is cheaper than one path lookup per field.
+    """
+    names = sorted({f for f, _ in fields.values()})
+    struct = "struct<" + ",".join(f"`{n}`: variant" for n in names) + ">"
+    split = df.withColumn("_fields", F.try_variant_get(F.col(parsed), "$", struct))
+    typed = [_typed(F.col("_fields").getField(f), kind).alias(out) for out, (f, kind) in fields.items()]
+    return split.select("*", *typed).drop("_fields")

@@ -11,36 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.json_fields import is_object, json_int, json_number, json_string, parse
+from cinerank.functions.json_fields import is_object, parse, with_fields
 from cinerank.functions.ordering import with_position
 
 EVENT_FIELDS = ["seq", "msg_key", "arrived_at", "user_id", "film_id", "rating", "ts",
                 "event_type", "source", "title", "wiki_title", "wiki_user"]
 
 
+EVENT_JSON = {
+    "user_id": ("userId", "int"),
+    "film_id": ("movieId", "int"),
+    "rating": ("rating", "number"),
+    "ts": ("timestamp", "int"),
+    "event_type": ("event_type", "string"),
+    "source": ("source", "string"),
+    "title": ("title", "string"),
+    "wiki_title": ("wiki_title", "string"),
+    "wiki_user": ("wiki_user", "string"),
+}
+
+
 def decode_messages(messages: DataFrame, keep_unparsed: bool = False) -> DataFrame:
     """Typed event fields of every message whose payload is a JSON object.
 
     With ``keep_unparsed`` every message is kept and ``parsed`` tells which ones decoded.
     Works on batch and streaming frames alike.
     """
-    v = parse("payload")
-    with_v = messages.withColumn("_v", v).withColumn("parsed", is_object("payload", F.col("_v")))
-    p = F.col("_v")
-    out = with_v.select(
-        *[c for c in messages.columns if c in ("seq", "msg_key", "arrived_at", "payload",
-                                                 "topic_partition")],
-        "parsed",
-        json_int(p, "userId").alias("user_id"),
-        json_int(p, "movieId").alias("film_id"),
-        json_number(p, "rating").alias("rating"),
-        json_int(p, "timestamp").alias("ts"),
-        json_string(p, "event_type").alias("event_type"),
-        json_string(p, "source").alias("source"),
-        json_string(p, "title").alias("title"),
-        json_string(p, "wiki_title").alias("wiki_title"),
-        json_string(p, "wiki_user").alias("wiki_user"),
-    )
+    kept = [c for c in messages.columns if c in ("seq", "msg_key", "arrived_at", "payload", "topic_partition")]
+    with_v = (messages.select(*kept, parse("payload").alias("_v"))
+              .withColumn("parsed", is_object("payload", F.col("_v"))))
+    out = with_fields(with_v, "_v", EVENT_JSON).drop("_v")
     return out if keep_unparsed else out.filter("parsed")
 
 
