@@ -3,6 +3,7 @@
 Payloads are parsed once into a VARIANT with ``try_parse_json`` (malformed text gives null). A field is
 read only when its JSON token has the wanted kind, so ``"userId": "265"`` or ``"movieId": 21.0`` give
 null instead of being coerced, and a payload that is an array or a scalar is not an object.
+:func:`with_fields` reads many fields of one object; :func:`json_string` reads a single one.
 """
 
 from __future__ import annotations
@@ -30,18 +31,6 @@ def _kind(parsed: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(parsed, _path(field), "variant"))
 
 
-def json_int(parsed: Column, field: str, to: str = "bigint") -> Column:
-    """The field when it is a JSON integer that fits ``to``, else null."""
-    return F.when(_kind(parsed, field) == "BIGINT", F.try_variant_get(parsed, _path(field), to))
-
-
-def json_number(parsed: Column, field: str) -> Column:
-    """The field as a double when it is any JSON number, else null (JSON null included)."""
-    kind = _kind(parsed, field)
-    numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return F.when(numeric, F.try_variant_get(parsed, _path(field), "double"))
-
-
 def json_string(parsed: Column, field: str) -> Column:
     """The field when it is a JSON string, else null."""
     return F.when(_kind(parsed, field) == "STRING", F.try_variant_get(parsed, _path(field), "string"))
