@@ -95,3 +95,17 @@ def test_kafka_records_become_topic_messages(spark):
     assert msgs.select("seq").distinct().count() == 2
     got = {r.seq: r.status for r in E.validate_feed_messages(msgs).collect()}
     assert sorted(got.values()) == ["rating", "trending"]
+
+
+def test_interrupted_snapshot_is_ignored(spark, scratch):
+    root = os.path.join(scratch, "sv")
+    keys = spark.createDataFrame([("a",)], "view_key string")
+    for b in range(3):
+        lists = spark.createDataFrame([("a", 1, 10 + b)], "view_key string, rank_pos int, film_id long")
+        SV.write_lists(lists, keys, root, b)
+        SV.compact(spark, root, b)
+    assert SV.latest_snapshot(spark, root) == 2
+    # Simulate a snapshot whose write was interrupted: its completion marker is missing.
+    os.remove(os.path.join(root, "_snapshots", "upto=2", "_SUCCESS"))
+    assert SV.latest_snapshot(spark, root) == 1
+    assert [r.film_id for r in SV.current_lists(spark, root).collect()] == [12]
