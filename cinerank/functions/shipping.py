@@ -16,6 +16,7 @@ _done = False
 
 
 def ship_package() -> None:
+    """Register this package with cloudpickle once per process."""
     global _done
     if not _done:
         cloudpickle.register_pickle_by_value(sys.modules["cinerank"])

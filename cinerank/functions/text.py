@@ -13,6 +13,7 @@ NO_GENRES = "(no genres listed)"
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

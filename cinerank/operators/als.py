@@ -26,6 +26,7 @@ def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 4
 
 
 def training_rows(split: DataFrame) -> DataFrame:
+    """The training side with ratings present."""
     return split.filter((F.col("side") == "train") & F.col("rating").isNotNull())
 
 
@@ -58,10 +59,12 @@ def factors(model: ALSModel) -> DataFrame:
 
 
 def user_factors(model: ALSModel) -> DataFrame:
+    """``(user_id, features)`` of the fitted model."""
     return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
 
 
 def item_factors(model: ALSModel) -> DataFrame:
+    """``(film_id, features)`` of the fitted model."""
     return model.itemFactors.select(F.col("id").cast("bigint").alias("film_id"), "features")
 
 

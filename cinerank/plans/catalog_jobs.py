@@ -25,51 +25,63 @@ def read_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per film in the rating log: unrounded mean of its non-null ratings and their count."""
     return C.item_rating_stats(Inputs(spark, root).ratings)
 
 
 def movies_view(inputs: Inputs) -> DataFrame:
+    """The catalog view (year, 3-decimal mean, count) of one data set."""
     return C.enrich_catalog(inputs.catalog, C.item_rating_stats(inputs.ratings))
 
 
 def enrich_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog view: every film with its year, rounded mean and count (zero when unrated)."""
     return movies_view(Inputs(spark, root))
 
 
 def prior_mean(spark: SparkSession, root: str) -> DataFrame:
+    """One row: the unweighted mean of per-film means, the popularity prior."""
     return C.prior_mean(C.item_rating_stats(Inputs(spark, root).ratings))
 
 
 def weighted_view(inputs: Inputs, m: int = 1000) -> DataFrame:
+    """Bayesian weighted ratings of the films with at least ``m`` ratings."""
     stats = C.item_rating_stats(inputs.ratings)
     return C.weighted_rating(C.enrich_catalog(inputs.catalog, stats), C.prior_mean(stats), m)
 
 
 def weighted_rating(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
+    """Bayesian weighted rating of every film with at least ``m`` ratings."""
     return weighted_view(Inputs(spark, root), m)
 
 
 def popular_view(inputs: Inputs, m: int = 1000) -> DataFrame:
+    """The popularity chart of one data set."""
     return C.popular_items(weighted_view(inputs, m))
 
 
 def popular_items(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
+    """The popularity chart: the top 100 films by weighted rating, ranked from 1."""
     return popular_view(Inputs(spark, root), m)
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per rating value, ascending."""
     return C.rating_histogram(Inputs(spark, root).ratings)
 
 
 def top_genres(spark: SparkSession, root: str) -> DataFrame:
+    """The 15 genres with the most ratings over rated catalog films."""
     return C.top_genres(movies_view(Inputs(spark, root)))
 
 
 def user_history(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best ratings of at least 4.0."""
     return C.user_history(Inputs(spark, root).ratings, k=k)
 
 
 def sample_ratings(spark: SparkSession, root: str, n: int = 300_000) -> DataFrame:
+    """The first ``n`` ratings in user, film, time and rating order, for quick runs."""
     return C.sample_ratings(Inputs(spark, root).rating_log, n)
 
 

@@ -41,30 +41,37 @@ def validate_feed_messages(spark: SparkSession, root: str, quarantine_dir: str |
 
 
 def route_events(spark: SparkSession, root: str) -> DataFrame:
+    """Route of every parsed topic message: 'trending' or 'rating'."""
     return E.route_events(_decoded(Inputs(spark, root)))
 
 
 def seen_items(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (user, film) pairs of the valid rating events."""
     return TS.seen_items(E.rating_events(_decoded(Inputs(spark, root))))
 
 
 def affinity(inputs: Inputs) -> DataFrame:
+    """Per-user genre weights of one data set."""
     return TS.genre_affinity(E.rating_events(_decoded(inputs)), inputs.catalog)
 
 
 def genre_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user genre weights from liked rating events, with the first crediting seq."""
     return affinity(Inputs(spark, root))
 
 
 def top_user_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's three heaviest genres."""
     return TS.top_user_genres(affinity(Inputs(spark, root)))
 
 
 def genre_index(spark: SparkSession, root: str, cap: int = 500) -> DataFrame:
+    """Each genre's first ``cap`` films in id order."""
     return TS.genre_index(Inputs(spark, root).catalog, cap)
 
 
 def genre_picks(inputs: Inputs, cap: int = 500, top_n: int = 20) -> DataFrame:
+    """Real-time genre picks of one data set, computed over the whole topic."""
     ratings = E.rating_events(_decoded(inputs))
     top = TS.top_user_genres(TS.genre_affinity(ratings, inputs.catalog))
     return TS.genre_recommendations(top, TS.genre_index(inputs.catalog, cap), TS.seen_items(ratings),
@@ -72,19 +79,23 @@ def genre_picks(inputs: Inputs, cap: int = 500, top_n: int = 20) -> DataFrame:
 
 
 def genre_recommendations(spark: SparkSession, root: str, cap: int = 500, top_n: int = 20) -> DataFrame:
+    """Each user's top genre picks among unseen films of their top genres."""
     return genre_picks(Inputs(spark, root), cap, top_n)
 
 
 def trending_list(inputs: Inputs, window_sec: int = TR.WINDOW_SEC, top: int = TR.TOP) -> DataFrame:
+    """The trending list of one data set."""
     return TR.trending_items(E.trending_events(_decoded(inputs)), window_sec, top)
 
 
 def trending_items(spark: SparkSession, root: str, window_sec: int = TR.WINDOW_SEC,
                    top: int = TR.TOP) -> DataFrame:
+    """Films with the most trending events in the trailing window, top 40."""
     return trending_list(Inputs(spark, root), window_sec, top)
 
 
 def rating_events(spark: SparkSession, root: str, max_events: int = 0) -> DataFrame:
+    """Rating-log rows as numbered, stamped rating events (optionally the first ``max_events``)."""
     return E.log_to_rating_events(Inputs(spark, root).rating_log, max_events)
 
 
@@ -174,11 +185,13 @@ def speed_view_consumer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_genre_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the topic as a stream; return the users' stored genre lists."""
     paths = _consume(spark, root, True, False)
     return (SV.current_lists(spark, paths.user_view)
             .select(F.col("view_key").cast("bigint").alias("user_id"), "rank_pos", "film_id", "title", "score"))
 
 
 def stream_trending(spark: SparkSession, root: str) -> DataFrame:
+    """Consume the topic as a stream; return the stored trending list."""
     paths = _consume(spark, root, False, True)
     return SV.current_lists(spark, paths.trending_view).select("rank_pos", "film_id", "title", "score")

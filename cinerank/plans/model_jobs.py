@@ -22,6 +22,7 @@ def _run(spark: SparkSession, root: str) -> ModelRun:
 
 
 def split_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The rating log with its reproducible 80/20 side."""
     return als.split_ratings(Inputs(spark, root).ratings, 0.8, 42)
 
 
@@ -31,11 +32,13 @@ def train_als(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out predictions for pairs whose user and film were trained."""
     run = _run(spark, root)
     return als.predict_ratings(run.model, run.test)
 
 
 def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE, MAE and row count of the hold-out predictions."""
     run = _run(spark, root)
     return als.evaluate_predictions(als.predict_ratings(run.model, run.test))
 
@@ -52,14 +55,17 @@ def holdout_evaluation(spark: SparkSession, root: str, rank: int = RANK, max_ite
 
 
 def select_users(spark: SparkSession, root: str, n: int = 0) -> DataFrame:
+    """Distinct users; the ``n`` smallest ids when ``n > 0``."""
     return als.select_users(Inputs(spark, root).ratings, n)
 
 
 def recommend_all_users(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Top ``n`` films by predicted rating for every trained user."""
     return als.recommend_all_users(_run(spark, root).model, n)
 
 
 def recommend_user_subset(spark: SparkSession, root: str, users: int = 1000, n: int = 20) -> DataFrame:
+    """Top ``n`` films for the ``users`` smallest user ids."""
     inputs = Inputs(spark, root)
     return als.recommend_user_subset(_run(spark, root).model, als.select_users(inputs.ratings, users), n)
 
@@ -89,6 +95,7 @@ def batch_picks(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 
 def flatten_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The batch picks as one row per user and rank, score to 4 places."""
     return batch_picks(spark, root)
 
 
@@ -101,12 +108,14 @@ def save_model(spark: SparkSession, root: str, path: str | None = None) -> DataF
 
 
 def run_stats(spark: SparkSession, root: str, approximate_users: bool = False) -> DataFrame:
+    """The stats view: counts, hold-out errors and rank as strings."""
     inputs = Inputs(spark, root)
     rmse, mae = holdout_errors(_run(spark, root))
     return C.run_stats(inputs.rating_log, inputs.catalog, rmse, mae, RANK, approximate_users)
 
 
 def approx_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The stats view with the distinct user count estimated (within 2%)."""
     return run_stats(spark, root, approximate_users=True)
 
 

@@ -21,11 +21,13 @@ def _targets(inputs: Inputs, recommended: DataFrame | None, m: int, limit: int)
 
 
 def poster_targets(spark: SparkSession, root: str, m: int = 1000, limit: int = 3000) -> DataFrame:
+    """Films worth a poster: the popularity chart and the ``limit`` most rated films."""
     return _targets(Inputs(spark, root), None, m, limit)
 
 
 def poster_worklist(spark: SparkSession, root: str, m: int = 1000, limit: int = 3000,
                     force: bool = False) -> DataFrame:
+    """Targets with a poster-service id and (unless ``force``) no usable poster."""
     inputs = Inputs(spark, root)
     return P.poster_worklist(_targets(inputs, None, m, limit), inputs.links, inputs.posters, force)
 
@@ -37,6 +39,7 @@ def _urls(inputs: Inputs, size: str = P.IMAGE_SIZE) -> DataFrame:
 
 
 def poster_urls(spark: SparkSession, root: str, size: str = P.IMAGE_SIZE) -> DataFrame:
+    """Poster URLs from the final landed reply of each film."""
     return _urls(Inputs(spark, root), size)
 
 

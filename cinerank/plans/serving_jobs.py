@@ -34,10 +34,12 @@ def _stats(inputs: Inputs) -> DataFrame:
 
 
 def stats_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stats metrics pivoted into one record."""
     return Q.stats_summary(_stats(Inputs(spark, root)))
 
 
 def popular_page(spark: SparkSession, root: str, k: int = 20, m: int = 1000) -> DataFrame:
+    """The first ``k`` films of the popularity chart with posters."""
     inputs = Inputs(spark, root)
     return Q.popular_page(CJ.popular_view(inputs, m), inputs.posters, k)
 
@@ -55,6 +57,7 @@ def _picks(inputs: Inputs) -> DataFrame:
 
 
 def user_recommendations_page(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Every requested user's batch picks with title, genres, mean and poster."""
     inputs = Inputs(spark, root)
     return Q.user_recommendations_page(_picks(inputs), requested_users(inputs), CJ.movies_view(inputs),
                                        inputs.posters, k)
@@ -65,21 +68,25 @@ def _history_page(inputs: Inputs, users: DataFrame, k: int = 10) -> DataFrame:
 
 
 def user_history_page(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Every user's liked films, best first, with title, genres and poster."""
     inputs = Inputs(spark, root)
     return _history_page(inputs, inputs.ratings.select("user_id").distinct(), k)
 
 
 def trending_page(spark: SparkSession, root: str, k: int = 12) -> DataFrame:
+    """The first ``k`` trending films with posters."""
     inputs = Inputs(spark, root)
     return Q.trending_page(FJ.trending_list(inputs), inputs.posters, k)
 
 
 def search_items(spark: SparkSession, root: str, keyword: str = "the", limit: int = 20) -> DataFrame:
+    """Films whose title contains ``keyword``, most rated first."""
     inputs = Inputs(spark, root)
     return Q.search_items(CJ.movies_view(inputs), inputs.posters, keyword, limit)
 
 
 def user_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The recommendation page of every requested user, by section."""
     inputs = Inputs(spark, root)
     users = requested_users(inputs)
     recs = Q.user_recommendations_page(_picks(inputs), users, CJ.movies_view(inputs), inputs.posters, 20)
@@ -89,12 +96,14 @@ def user_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Batch and real-time picks side by side for every requested user."""
     inputs = Inputs(spark, root)
     return Q.combined_recommendations(requested_users(inputs), _picks(inputs), FJ.genre_picks(inputs),
                                       inputs.catalog)
 
 
 def home_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The home page: stats, the popular 12 and the trending 24."""
     inputs = Inputs(spark, root)
     popular = Q.popular_page(CJ.popular_view(inputs), inputs.posters, 12)
     trending = Q.trending_page(FJ.trending_list(inputs), inputs.posters, 24)
