@@ -64,8 +64,8 @@ def recommend_all_users(spark: SparkSession, root: str, n: int = 20) -> DataFram
     return als.recommend_all_users(_run(spark, root).model, n)
 
 
-def recommend_user_subset(spark: SparkSession, root: str, users: int = 1000, n: int = 20) -> DataFrame:
-    """Top ``n`` films for the ``users`` smallest user ids."""
+def recommend_user_subset(spark: SparkSession, root: str, users: int = 0, n: int = 20) -> DataFrame:
+    """Top ``n`` films for the users of ``select_users(users)`` (all users by default)."""
     inputs = Inputs(spark, root)
     return als.recommend_user_subset(_run(spark, root).model, als.select_users(inputs.ratings, users), n)
 
