@@ -7,6 +7,8 @@ The package is a set of functions from DataFrames to DataFrames:
 * ``operators``  catalog statistics, popularity, ALS, title matching, taste, trending, serving, posters
 * ``plans``      whole jobs composed from operators (daily retrain, charts, publishing, enrichment)
 * ``streaming``  Structured Streaming queries that keep the speed view current
+
+``python -m cinerank <job> <tables-folder> <output-folder>`` runs one job from a shell.
 """
 
 __version__ = "0.1.0"
