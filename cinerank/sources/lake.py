@@ -12,14 +12,22 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank import schemas
+from cinerank.sources.tables import read_table
+
 REQUIRED = ("film_ratings", "films")
 OPTIONAL = ("film_links", "film_tags")
 
 
-def _try_read(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
+def _try_read(spark: SparkSession, name: str, path: str, fmt: str) -> DataFrame | None:
+    """The source, or None when it is missing. CSV sources of known tables get their declared
+    schema (and our column names); Parquet sources keep their own types."""
     try:
-        reader = spark.read.option("header", True) if fmt == "csv" else spark.read
-        df = reader.format(fmt).load(path)
+        if fmt == "csv" and name in schemas.RAW_TABLES:
+            df = read_table(spark, path, schemas.RAW_TABLES[name], "csv")
+        else:
+            reader = spark.read.option("header", True) if fmt == "csv" else spark.read
+            df = reader.format(fmt).load(path)
         df.schema  # resolves the files now
         return df
     except AnalysisException:
@@ -34,12 +42,12 @@ def lake_ingest(spark: SparkSession, sources: dict[str, str], lake_root: str,
     """
     frames = {}
     for name in required:
-        df = _try_read(spark, sources[name], fmt) if name in sources else None
+        df = _try_read(spark, name, sources[name], fmt) if name in sources else None
         if df is None:
             raise FileNotFoundError(f"required source {name!r} is missing")
         frames[name] = df
     for name in optional:
-        df = _try_read(spark, sources[name], fmt) if name in sources else None
+        df = _try_read(spark, name, sources[name], fmt) if name in sources else None
         if df is not None:
             frames[name] = df
     landed = []

@@ -109,3 +109,20 @@ def test_interrupted_snapshot_is_ignored(spark, scratch):
     os.remove(os.path.join(root, "_snapshots", "upto=2", "_SUCCESS"))
     assert SV.latest_snapshot(spark, root) == 1
     assert [r.film_id for r in SV.current_lists(spark, root).collect()] == [12]
+
+
+def test_lake_ingest_types_csv_sources(spark, scratch):
+    src = os.path.join(scratch, "csv")
+    os.makedirs(src)
+    with open(os.path.join(src, "ratings.csv"), "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,6,4.5,1000\n1,6,4.5,1000\n2,5,,2000\n")
+    with open(os.path.join(src, "movies.csv"), "w", encoding="utf-8") as f:
+        f.write('movieId,title,genres\n6,"Say ""Hi"", A (1988)",Comedy\n')
+    sources = {"film_ratings": os.path.join(src, "ratings.csv"), "films": os.path.join(src, "movies.csv")}
+    lake = os.path.join(scratch, "lake")
+    got = {r.table_name: r.row_count for r in lake_ingest(spark, sources, lake, fmt="csv").collect()}
+    assert got == {"film_ratings": 3, "films": 1}
+    landed = spark.read.parquet(os.path.join(lake, "film_ratings"))
+    assert dict(landed.dtypes)["rating"] == "float" and dict(landed.dtypes)["user_id"] == "bigint"
+    assert landed.filter("rating IS NULL").count() == 1
+    assert spark.read.parquet(os.path.join(lake, "films")).first().title == 'Say "Hi", A (1988)'
