@@ -82,11 +82,16 @@ def recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 2
 
 def approx_recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 25,
                                    top_n: int = 20) -> DataFrame:
-    """Top-N over eligible films for every user with factors, by the blocked scorer."""
+    """Top-N over eligible films for every user with factors, by the blocked scorer.
+
+    Candidates are screened in single precision and the kept ones scored exactly, which is the
+    cheap way to cover every user at full scale; the returned set equals the exact top-N.
+    """
     inputs = Inputs(spark, root)
     run = _run(spark, root)
     return score_among_popular(als.user_factors(run.model), als.item_factors(run.model),
-                               C.item_rating_stats(inputs.ratings), min_ratings, None, top_n)
+                               C.item_rating_stats(inputs.ratings), min_ratings, None, top_n,
+                               screen="float32")
 
 
 def batch_picks(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
