@@ -1,8 +1,9 @@
 """Dense 1-based positions in a total order, computed without a single-partition window.
 
 ``row_number()`` over an unpartitioned window moves every row into one task. Instead the rows are
-range-sorted, each sorted partition counts its rows, the (tiny) table of per-partition counts is
-turned into offsets, and every row adds its offset to its index inside the partition.
+range-sorted and written together with the bucket each landed in and its index there. The stored
+bucket is from then on a value of the row: counting per bucket and adding the counts of earlier
+buckets gives the same positions however often, and in whatever partitions, the table is read.
 """
 
 from __future__ import annotations
@@ -10,59 +11,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.lineage import written
+
 _LOW_BITS = (1 << 33) - 1
 
 
+def _bucketed(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted and written, plus the stored columns ``_bucket`` and ``_idx`` (from 0)."""
+    mid = F.monotonically_increasing_id()
+    return written(df.sort(*order).withColumns({"_bucket": F.shiftright(mid, 33),
+                                                "_idx": mid.bitwiseAND(F.lit(_LOW_BITS))}), "positions")
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """``df`` plus a bigint column ``name``: 1, 2, ... in ``order`` (which should be total)."""
-    sorted_df = df.sort(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_df = (sorted_df.withColumn("_part", F.shiftright("_mid", 33))
-                 .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per input partition: small by construction, so this window and broadcast are bounded.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    out = (sorted_df.join(F.broadcast(offsets), "_part")
-           .withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_idx") + 1))
-    return out.drop("_mid", "_part", "_idx", "_offset")
+    stored = _bucketed(df, order)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per sort task, whatever the input holds, so this window and broadcast are bounded.
+    offsets = (stored.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (stored.join(F.broadcast(offsets), "_bucket")
+            .withColumn(name, F.col("_offset") + F.col("_idx") + 1)
+            .drop("_bucket", "_idx", "_offset"))
 
 
 def with_group_position(df: DataFrame, keys: list[str], order: list[Column],
                         name: str = "pos") -> DataFrame:
     """``df`` plus ``name``: 1, 2, ... within each group of ``keys`` in ``order``.
 
-    Unlike ``row_number()`` over ``partitionBy(keys)``, a hot group is not moved into one task:
-    the range sort splits it across partitions, and each piece adds the sizes of the group's
-    pieces in earlier partitions. The per-piece table has at most one row per partition and group
-    piece, and its window is partitioned by group, so every window partition holds at most one row
-    per sorted partition.
+    Unlike ``row_number()`` over ``partitionBy(keys)``, a hot group is not moved into one task: the
+    range sort splits it across buckets, and each piece adds the sizes of the group's pieces in
+    earlier buckets. Null keys form a group of their own.
     """
-    sorted_df = (df.sort(*[F.col(k) for k in keys], *order)
-                 .withColumn("_mid", F.monotonically_increasing_id()))
-    sorted_df = (sorted_df.withColumn("_part", F.shiftright("_mid", 33))
-                 .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    pieces = (sorted_df.groupBy(*keys, "_part")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")))
-    w = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    out = (sorted_df.join(pieces, [*keys, "_part"])
-           .withColumn(name, F.col("_offset") + F.col("_idx") - F.col("_first") + 1))
-    return out.drop("_mid", "_part", "_idx", "_offset", "_first")
-
-
-# Above this many rows a top-n merge (n rows from every partition into one task) costs more than
-# numbering the rows where they are.
-TOP_N_MERGE_LIMIT = 10_000
+    stored = _bucketed(df, [*[F.col(k) for k in keys], *order])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (stored.groupBy(*keys, "_bucket")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
+              .withColumn("_shift", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1))
+    pieces = pieces.select(F.struct(*keys).alias("_key"), F.col("_bucket").alias("_piece"), "_shift")
+    same = F.struct(*[stored[k] for k in keys]).eqNullSafe(F.col("_key")) & (F.col("_bucket") == F.col("_piece"))
+    return (stored.join(pieces, same)
+            .withColumn(name, F.col("_idx") + F.col("_shift"))
+            .drop("_bucket", "_idx", "_key", "_piece", "_shift"))
 
 
 def first_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     """The first ``n`` rows of ``df`` in ``order`` (which should be total).
 
-    Small ``n`` uses Spark's top-n (each partition keeps ``n`` rows, one task merges them); larger
-    ``n`` filters on distributed positions, so no task ever holds more than its own partition.
+    The cut is made on distributed positions, so no task ever merges the first rows of all others.
     """
-    if n <= TOP_N_MERGE_LIMIT:
-        return df.orderBy(*order).limit(n)
     return with_position(df, order, "_first_n_pos").filter(F.col("_first_n_pos") <= n).drop("_first_n_pos")

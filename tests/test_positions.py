@@ -2,9 +2,11 @@
 
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.ordering import with_group_position, with_position
+from cinerank.functions.ordering import first_n, with_group_position, with_position
 
 
 def test_global_positions_are_contiguous_and_ordered(spark):
@@ -32,13 +34,28 @@ def test_group_positions_with_a_hot_group(spark):
     assert {(r.k, r.seq, r.pos) for r in got} == want
 
 
-def test_first_n_both_ways_agree(spark, monkeypatch):
-    from cinerank.functions import ordering
+def test_first_n_follows_the_order(spark):
     rows = [(i % 13, (i * 7919) % 1000) for i in range(2000)]
     df = spark.createDataFrame(rows, "a long, b long").repartition(5)
     order = [F.col("a").desc(), F.col("b").asc()]
     want = sorted(rows, key=lambda r: (-r[0], r[1]))[:300]
-    small = [(r.a, r.b) for r in ordering.first_n(df, order, 300).collect()]
-    monkeypatch.setattr(ordering, "TOP_N_MERGE_LIMIT", 10)
-    large = [(r.a, r.b) for r in ordering.first_n(df, order, 300).collect()]
-    assert sorted(small) == sorted(want) == sorted(large)
+    assert sorted((r.a, r.b) for r in first_n(df, order, 300).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_many_rows_with_a_hot_group_and_an_extra_column(spark, coalesce):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, coalesce)
+    try:
+        i = F.col("id")
+        df = (spark.range(400_000, numPartitions=11)
+              .select(F.when(i % 3 == 0, "hot").when(i % 3 == 1, None).otherwise((i % 7).cast("string")).alias("k"),
+                      ((i * 7919) % 400_000).alias("seq"), F.repeat(F.lit("x"), 20).alias("extra")))
+        want = Window.partitionBy("k").orderBy("seq")
+        got = with_group_position(df, ["k"], [F.col("seq")]).withColumn("want", F.row_number().over(want))
+        assert got.agg(F.count("*"), F.sum(F.when(F.col("pos") != F.col("want"), 1).otherwise(0))).first()[:] == (400_000, 0)
+        whole = with_position(df, [F.col("seq")])
+        assert whole.agg(F.count("*"), F.sum(F.when(F.col("pos") != F.col("seq") + 1, 1).otherwise(0))).first()[:] == (400_000, 0)
+    finally:
+        spark.conf.set(setting, before)
