@@ -95,7 +95,7 @@ class RuleFinder:
                 texts.append(text)
                 owners.append(i)
         wanted = np.array([xxhash.xxh64_intdigest(t, HASH_SEED) for t in texts], np.uint64).view(np.int64)
-        best: list[tuple[str, str] | None] = [None] * len(urls)
+        best: list[tuple[int, int, str, str] | None] = [None] * len(urls)
         for digests, ends, rules in self.segments:
             at = np.searchsorted(digests, wanted)
             for k in np.flatnonzero(digests[np.minimum(at, len(digests) - 1)] == wanted):
@@ -103,17 +103,19 @@ class RuleFinder:
                 while place < len(digests) and digests[place] == wanted[k]:
                     start = ends[place - 1] if place else 0
                     stored = rules[int(start):int(ends[place])].to_pybytes().decode()
-                    if stored[1:] == text and (best[owner] is None or len(text) > len(best[owner][0])):
-                        best[owner] = text, next(v for v in VERDICTS if v[0] == stored[0])
+                    if stored[1:] == text:
+                        # Candidates of longer hosts come first, so of equally long rules they win.
+                        hit = len(text), -int(k), text, next(v for v in VERDICTS if v[0] == stored[0])
+                        best[owner] = max(best[owner] or hit, hit)
                     place += 1
-        return best
+        return [hit and hit[2:] for hit in best]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, folder: str, url_col: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` plus ``host``, ``path``, ``rule`` and ``verdict``.
 
     A rule fits its host and all subdomains where the URL's path starts with the rule's; the longest
-    decides. URLs that no rule fits get a null rule and ``default``. ``folder`` (new, in shared
+    decides, of equally long ones that with the longer host. URLs that no rule fits get a null rule and ``default``. ``folder`` (new, in shared
     storage) takes the stored rules.
     """
     segments = write_rules(rules, folder)
