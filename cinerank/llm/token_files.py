@@ -34,39 +34,76 @@ _BATCH_IDS = 2 << 20
 class WordEncoder:
     """Encodes texts with a byte-level BPE tokenizer, remembering words it has met.
 
-    The tokenizer splits before every single space that a visible character follows, and merges never
-    cross a split, so a text's ids are those of its space-separated words in turn. Texts with other
-    spaces are encoded whole. At most ``max_words`` words are remembered.
+    The tokenizer splits before every single space that a visible character follows, around a single
+    line feed and between letters and punctuation, and merges never cross a split. So a text's ids are
+    those of its space-separated words in turn, and a new word is put together from parts that mostly
+    are known. Texts with other spaces are encoded whole. Up to ``max_words`` words and ``max_parts``
+    parts are remembered.
     """
 
     # A space before white space or the end belongs to a longer run, which is not split like that.
     _OTHER_SPACE = re.compile(r" (?:\s|$)")
+    # Words whose lines can be encoded one by one.
+    _LINES = re.compile(r" ?\S+(?:\n\S+)*")
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000, max_parts: int = 1_600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.line_feed = self._encode("\n")
         self.words: dict[str, bytes] = {}
-        self.max_words = max_words
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.parts: dict[str, bytes] = {}
+        self.max_words, self.max_parts = max_words, max_parts
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    @staticmethod
+    def _split(line: str) -> tuple[str, ...]:
+        """Letters and the full stops or commas after them, where a line consists of those."""
+        letters = line.rstrip(".,")
+        return (letters, line[len(letters):]) if letters != line and letters.lstrip(" ").isalpha() else (line,)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers ``words``, which follow a space. New parts are encoded in one go, between line feeds."""
+        if len(self.words) + len(words) > self.max_words:
+            self.words.clear()
+        split = {}
+        for word in words:
+            if self._LINES.fullmatch(word):
+                split[word] = [self._split(line) for line in f" {word}".split("\n")]
+            else:
+                self.words[word] = self._encode(" " + word).tobytes()
+        new = list({part for lines in split.values() for line in lines for part in line if part not in self.parts})
+        if new:
+            if len(self.parts) + len(new) > self.max_parts:
+                self.parts.clear()
+                new = list({part for lines in split.values() for line in lines for part in line})
+            ids = self._encode("\n".join(new))
+            ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids)).tolist()
+            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
+            for part, end in zip(new, ends, strict=True):
+                self.parts[part] = data[start * width:end * width]
+                start = end + 1
+        line_feed, parts = self.line_feed.tobytes(), self.parts
+        for word, lines in split.items():
+            self.words[word] = line_feed.join([b"".join([parts[part] for part in line]) for line in lines])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as they stand in a token file."""
         if self._OTHER_SPACE.search(text):
-            return self._encode([text])[0]
+            return self._encode(text).tobytes()
         first, *words = text.split(" ")
-        known = self.words
         try:
-            rest = b"".join([known[w] for w in words])
+            rest = b"".join([self.words[w] for w in words])
         except KeyError:
-            if len(known) > self.max_words:
-                known.clear()
+            known = self.words
             new = [w for w in dict.fromkeys(words) if w not in known]
-            known.update(zip(new, self._encode([" " + w for w in new])))
-            rest = b"".join([known[w] for w in words])
-        return (self._encode([first])[0] if first else b"") + rest
+            if len(known) + len(new) > self.max_words:
+                new = list(dict.fromkeys(words))
+            self._learn(new)
+            rest = b"".join([self.words[w] for w in words])
+        return (self._encode(first).tobytes() if first else b"") + rest
 
 
 @lru_cache(maxsize=2)
