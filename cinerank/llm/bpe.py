@@ -11,15 +11,17 @@ whole text.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cinerank.lineage import written
 
@@ -28,6 +30,7 @@ from cinerank.lineage import written
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A match this close to a chunk's end might have been longer had the chunk gone on.
 _MARGIN = 4
+_SLICE_ROWS = 256
 
 
 @lru_cache(maxsize=4)
@@ -53,13 +56,29 @@ def safe_cuts(chunk: str, first: int, until: int, is_end: bool) -> list[int]:
     return cuts
 
 
-def _encoded(text: Column, ranks_path: str) -> Column:
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _converted(df: DataFrame, column: str, result: str, kind: T.DataType,
+               convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """``df`` with ``column`` replaced by ``result``, converted a few rows at a time: ids and texts of
+    a whole Arrow batch would not fit next to each other in a small executor."""
+    schema = T.StructType([f for f in df.schema if f.name != column] + [T.StructField(result, kind)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index(column)
+            for start in range(0, batch.num_rows, _SLICE_ROWS):
+                part = batch.slice(start, _SLICE_ROWS)
+                rest = [c for i, c in enumerate(part.columns) if i != at]
+                yield pa.RecordBatch.from_arrays([*rest, convert(part.column(at))], names=schema.names)
+    return df.mapInArrow(run, schema)
+
+
+def _encoded(df: DataFrame, text_col: str, ranks_path: str) -> DataFrame:
+    def ids(texts: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks_path)
-        for texts in batches:
-            yield pd.Series([np.array(encoding.encode_ordinary(t or ""), np.int32) for t in texts], dtype=object)
-    return ids(text)
+        arrays = [np.array(encoding.encode_ordinary(t), np.int32) for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, arrays)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(arrays))
+    return _converted(df, text_col, "ids", T.ArrayType(T.IntegerType()), ids)
 
 
 def _pieces(long_docs: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -103,21 +122,18 @@ def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", chunk_chars
     rest = [c for c in docs.columns if c not in (text_col, "ids")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     is_long = F.length(text) > chunk_chars
-    short = docs.filter(~is_long).select(*rest, _encoded(text, ranks_path).alias("ids"))
+    short = _encoded(docs.filter(~is_long).select(*rest, text.alias("__text")), "__text", ranks_path)
     # Written, so that the row numbers that tie pieces to their text cannot change.
     long_docs = written(docs.filter(is_long).select(*rest, text.alias("__text"), F.monotonically_increasing_id().alias("__row")), "bpe")
-    pieces = (_pieces(long_docs, chunk_chars, overlap).repartition("__row", "__from")
-              .select("__row", "__from", _encoded(F.col("__piece"), ranks_path).alias("ids")))
+    pieces = _encoded(_pieces(long_docs, chunk_chars, overlap).repartition("__row", "__from"), "__piece", ranks_path)
     whole = pieces.groupBy("__row").agg(F.sort_array(F.collect_list(F.struct("__from", "ids"))).alias("__parts"))
     joined = long_docs.drop("__text").join(whole, "__row").select(*rest, F.flatten("__parts.ids").alias("ids"))
     return short.unionByName(joined)
 
 
-def decode(ids: Column, ranks_path: str) -> Column:
-    """The bytes that an array of token ids stands for."""
-    @F.pandas_udf("binary")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def decode(encoded: DataFrame, ranks_path: str, ids_col: str = "ids") -> DataFrame:
+    """``encoded`` with its ids replaced by ``decoded``, the bytes they stand for."""
+    def texts(ids: pa.Array) -> pa.Array:
         encoding = load_encoding(ranks_path)
-        for arrays in batches:
-            yield pd.Series([encoding.decode_bytes(a.tolist()) for a in arrays], dtype=object)
-    return texts(ids)
+        return pa.array([encoding.decode_bytes(i) for i in ids.to_pylist()], pa.binary())
+    return _converted(encoded, ids_col, "decoded", T.BinaryType(), texts)

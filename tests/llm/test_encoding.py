@@ -17,10 +17,11 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 @pytest.mark.parametrize("chunk, overlap", [(1 << 16, 1 << 11), (200, 60), (50, 9)])
 def test_encoding_in_chunks_equals_encoding_whole(docs, rows, chunk, overlap):
-    got = bpe.encode(docs, RANKS, chunk_chars=chunk, overlap=overlap).withColumn("bytes", bpe.decode(F.col("ids"), RANKS)).collect()
+    encoded = bpe.encode(docs, RANKS, chunk_chars=chunk, overlap=overlap).withColumn("copy", F.col("ids"))
+    got = bpe.decode(encoded, RANKS, "copy").collect()
     encoding = bpe.load_encoding(RANKS)
     want = Counter((r[0], tuple(encoding.encode_ordinary(r[1] or "")), (r[1] or "").encode()) for r in rows)
-    assert Counter((r.doc_id, tuple(r.ids), bytes(r.bytes)) for r in got) == want
+    assert Counter((r.doc_id, tuple(r.ids), bytes(r.decoded)) for r in got) == want
 
 
 def test_texts_that_never_fall_into_step(spark):
