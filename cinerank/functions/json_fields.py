@@ -12,9 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# The parser stops after the first value. Read as the first item of an array, text with anything
+# behind that value either breaks the array or displaces this second item.
+_END = "end of the payload"
+
+
 def parse(text: Column | str) -> Column:
-    """VARIANT of the JSON text, or null for null, empty or malformed text."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """VARIANT of the JSON text, or null for null, empty or malformed text and for text that holds
+    more than one value."""
+    text = F.col(text) if isinstance(text, str) else text
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(items, "$[1]", "string") == _END, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_object(text: Column | str, parsed: Column) -> Column:

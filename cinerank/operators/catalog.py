@@ -81,7 +81,7 @@ def _fixed4(x: float) -> str:
     return f"{float(x):.4f}"
 
 
-def run_stats(ratings: DataFrame, films: DataFrame, rmse: float, mae: float, rank: int = 64,
+def run_stats(ratings: DataFrame, films: DataFrame, rmse: float | None, mae: float | None, rank: int = 64,
               approximate_users: bool = False) -> DataFrame:
     """The ``stats`` view: six ``(metric_name, metric_value)`` string rows.
 
@@ -96,8 +96,8 @@ def run_stats(ratings: DataFrame, films: DataFrame, rmse: float, mae: float, ran
         "num_ratings": F.col("n").cast("string"),
         "num_users": F.col("u").cast("string"),
         "num_movies": n_movies.cast("string"),
-        "als_rmse": F.lit(_fixed4(rmse)),
-        "als_mae": F.lit(_fixed4(mae)),
+        "als_rmse": F.lit(None if rmse is None else _fixed4(rmse)).cast("string"),
+        "als_mae": F.lit(None if mae is None else _fixed4(mae)).cast("string"),
         "als_rank": F.lit(str(int(rank))),
     }
     return _stats_rows(values, counts)

@@ -70,9 +70,10 @@ def recommend_user_subset(spark: SparkSession, root: str, users: int = 0, n: int
     return als.recommend_user_subset(_run(spark, root).model, als.select_users(inputs.ratings, users), n)
 
 
-def recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 25,
-                            max_users: int = 1000, top_n: int = 20) -> DataFrame:
-    """Exact top-N over films with at least ``min_ratings`` ratings, for the smallest user ids."""
+def recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 1000,
+                            max_users: int = 0, top_n: int = 20) -> DataFrame:
+    """Exact top-N over films with at least ``min_ratings`` ratings, for every user or for the
+    ``max_users`` smallest ids."""
     inputs = Inputs(spark, root)
     run = _run(spark, root)
     return score_among_popular(als.user_factors(run.model), als.item_factors(run.model),
@@ -80,7 +81,7 @@ def recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 2
                                als.select_users(inputs.ratings, max_users), top_n)
 
 
-def approx_recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 25,
+def approx_recommend_among_popular(spark: SparkSession, root: str, min_ratings: int = 1000,
                                    top_n: int = 20) -> DataFrame:
     """Top-N over eligible films for every user with factors, by the blocked scorer.
 
@@ -131,23 +132,23 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None, *,
     """The daily retrain. Writes the ``movies``, ``popular_movies``, ``user_recommendations`` and
     ``stats`` views (each overwritten), optionally saves the model, and returns the stats view.
 
-    Both inputs are resolved before anything is written, so an unreadable input fails the job
-    with the earlier views intact. Recommendations come from the model fitted on the training
+    Both inputs are read in full before anything is written, so an unreadable input fails the job
+    with the earlier views intact. The model is always fitted anew. Recommendations come from the model fitted on the training
     side: for every user, for the ``max_users`` smallest ids, or (both options positive) scored
     only over films with at least ``min_rec_ratings`` ratings.
     """
     inputs = Inputs(spark, root)
     log, catalog = inputs.rating_log, inputs.catalog
-    log.schema, catalog.schema
     store = store or ViewStore(out_dir or work_dir(spark, "views"))
 
     ratings = inputs.ratings
     # One row per film: small, and read by the catalog view, the prior and the chart.
     stats = C.item_rating_stats(ratings).persist()
-    movies = C.enrich_catalog(catalog, stats)
+    movies = C.enrich_catalog(catalog, stats).persist()
+    movies.count()
     popular = C.popular_items(C.weighted_rating(movies, C.prior_mean(stats), m))
 
-    run = model_run(inputs, rank, max_iter, reg)
+    run = model_run(inputs, rank, max_iter, reg, refit=True)
     rmse, mae = holdout_errors(run)
     if max_users > 0 and min_rec_ratings > 0:
         picks = score_among_popular(als.user_factors(run.model), als.item_factors(run.model), stats,
@@ -164,4 +165,5 @@ def batch_refresh(spark: SparkSession, root: str, out_dir: str | None = None, *,
     if model_path:
         als.save_model(run.model, model_path)
     stats.unpersist()
+    movies.unpersist()
     return store.read(spark, "stats")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import als
 from cinerank.plans.inputs import Inputs
-from cinerank.session import session_key
+from cinerank.session import default_parallelism, session_key
 
 
 @dataclass
@@ -36,20 +36,26 @@ _RUNS: dict[tuple, ModelRun] = {}
 
 
 def model_run(inputs: Inputs, rank: int = 64, max_iter: int = 10, reg: float = 0.08,
-              seed: int = 42, train_fraction: float = 0.8, split_seed: int = 42) -> ModelRun:
-    """The split and the model fitted on its training side, cached per configuration."""
+              seed: int = 42, train_fraction: float = 0.8, split_seed: int = 42,
+              refit: bool = False) -> ModelRun:
+    """The split and the model fitted on its training side.
+
+    A session keeps the fit of each folder and configuration until a call with ``refit`` replaces it,
+    as the retrain does, since the tables in the folder may have changed.
+    """
     key = (session_key(inputs.spark), inputs.root, rank, max_iter, reg, seed,
            train_fraction, split_seed)
     run = _RUNS.get(key)
-    if run is None:
+    if run is None or refit:
         split = als.split_ratings(inputs.ratings, train_fraction, split_seed)
-        model = als.train_als(als.training_rows(split), rank, max_iter, reg, seed)
+        model = als.train_als(als.training_rows(split), rank, max_iter, reg, seed,
+                              num_blocks=max(10, default_parallelism(inputs.spark)))
         run = ModelRun(model=model, split=split, rank=rank)
         _RUNS[key] = run
     return run
 
 
-def holdout_errors(run: ModelRun) -> tuple[float, float]:
-    """(rmse, mae) of the run on its hold-out side, as two numbers on the driver."""
+def holdout_errors(run: ModelRun) -> tuple[float | None, float | None]:
+    """(rmse, mae) of the run on its hold-out side; None when no held-out rating can be predicted."""
     row = als.evaluate_predictions(als.predict_ratings(run.model, run.test)).first()
-    return float(row["rmse"] or 0.0), float(row["mae"] or 0.0)
+    return row["rmse"], row["mae"]

@@ -32,15 +32,15 @@ def poster_worklist(spark: SparkSession, root: str, m: int = 1000, limit: int =
     return P.poster_worklist(_targets(inputs, None, m, limit), inputs.links, inputs.posters, force)
 
 
-def _urls(inputs: Inputs, size: str = P.IMAGE_SIZE) -> DataFrame:
-    # The image prefix is the one the kept posters already use.
-    base = P.configured_base(inputs.posters).select("base").scalar()
+def _urls(inputs: Inputs, size: str = P.IMAGE_SIZE, base: str | None = None) -> DataFrame:
+    # Unless given, the image prefix is the one the kept posters already use.
+    base = base or P.configured_base(inputs.posters).select("base").scalar()
     return P.poster_urls(inputs.poster_responses, base, size)
 
 
-def poster_urls(spark: SparkSession, root: str, size: str = P.IMAGE_SIZE) -> DataFrame:
-    """Poster URLs from the final landed reply of each film."""
-    return _urls(Inputs(spark, root), size)
+def poster_urls(spark: SparkSession, root: str, size: str = P.IMAGE_SIZE, base: str | None = None) -> DataFrame:
+    """Poster URLs from the final landed reply of each film, starting with ``base``."""
+    return _urls(Inputs(spark, root), size, base)
 
 
 def merge_posters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -31,6 +31,7 @@ def build_session(app_name: str = "cinerank", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -60,11 +61,15 @@ def default_parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.default.parallelism", "8"))
 
 
+# Folders of local sessions by application; the setting itself cannot change in a running session.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and job state.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. A local session without it gets a
-    fresh private folder, recorded back into the session so every later call agrees.
+    fresh private folder, the same one on every later call.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = _context(spark)
@@ -72,8 +77,10 @@ def shared_root(spark: SparkSession) -> str:
         master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="cinerank-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        key = session_key(spark)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="cinerank-")
+        root = _LOCAL_ROOTS[key]
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from cinerank import schemas
 from cinerank.functions.text import genre_list, utrim
-from cinerank.session import default_parallelism
 
 # Column names of the original CSV files, mapped to ours.
 CSV_RENAMES = {"userId": "user_id", "movieId": "film_id", "tmdbId": "tmdb_ref", "imdbId": "imdb_ref",
@@ -30,8 +29,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         for src, dst in CSV_RENAMES.items():
             if src in raw.columns:
                 raw = raw.withColumnRenamed(src, dst)
-        if "ts" in raw.columns and "rated_at" in schema.fieldNames():
-            raw = raw.withColumn("rated_at", F.timestamp_seconds(F.col("ts").cast("bigint")))
+        for field in schema.fields:
+            if "ts" in raw.columns and isinstance(field.dataType, T.TimestampType):
+                raw = raw.withColumn(field.name, F.timestamp_seconds(F.col("ts").cast("bigint")))
+        if "line_no" in schema.fieldNames() and "line_no" not in raw.columns:
+            # Rises in the order of a file's lines, also where the file is read in several parts.
+            raw = raw.withColumn("line_no", F.monotonically_increasing_id() + 1)
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) if f.name in raw.columns
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         return raw.select(*cols)
@@ -81,19 +84,3 @@ def read_page_changes(spark: SparkSession, path: str) -> DataFrame:
 def read_poster_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed poster-service replies (batch read)."""
     return spark.read.schema(schemas.POSTER_RESPONSES).parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    A small table stored as one file scans as a single task, which leaves every core but one idle
-    for CPU-heavy decoding. Inputs that already scan into enough partitions (any large input) are
-    returned unchanged, so this never adds a shuffle at scale.
-    """
-    want = min_partitions or default_parallelism(df.sparkSession)
-    try:
-        have = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df if have >= want else df.repartition(want)
-

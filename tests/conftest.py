@@ -16,8 +16,6 @@ from cinerank.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("cinerank-tests", master="local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cinerank-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

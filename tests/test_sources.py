@@ -126,3 +126,18 @@ def test_lake_ingest_types_csv_sources(spark, scratch):
     assert dict(landed.dtypes)["rating"] == "float" and dict(landed.dtypes)["user_id"] == "bigint"
     assert landed.filter("rating IS NULL").count() == 1
     assert spark.read.parquet(os.path.join(lake, "films")).first().title == 'Say "Hi", A (1988)'
+
+
+def test_csv_keeps_tag_times_and_the_order_of_links(spark, scratch):
+    import os
+    from cinerank import schemas
+    from cinerank.sources import tables
+    # Two invented files in the layout of the rating site's exports.
+    with open(os.path.join(scratch, "tags.csv"), "w") as f:
+        f.write("userId,movieId,tag,timestamp\n1,2,dark,86400\n")
+    with open(os.path.join(scratch, "links.csv"), "w") as f:
+        f.write("movieId,imdbId,tmdbId\n1,11,100\n1,11,200\n1,11,\n2,12,300\n")
+    tag = tables.read_table(spark, os.path.join(scratch, "tags.csv"), schemas.TAGS, "csv").first()
+    assert tag.tagged_at is not None and tag.tag == "dark"
+    links = {r.film_id: r.tmdb_ref for r in tables.read_links(spark, os.path.join(scratch, "links.csv"), "csv").collect()}
+    assert links == {1: "200", 2: "300"}

@@ -137,3 +137,14 @@ def test_wiki_source_without_type_is_trending(spark):
                              '{"userId": 2, "movieId": 4, "rating": 3, "event_type": null}'])
     got = [(r.status, r.reason) for r in E.validate_feed_messages(msgs).orderBy("seq").collect()]
     assert got == [("trending", None), ("bad", "missing_field"), ("rating", None)]
+
+
+def test_only_a_single_json_object_parses(spark):
+    from cinerank.functions.json_fields import is_object, parse
+    # Made-up payloads; all but the first two hold more than one object or are broken.
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} xyz', '{"a":1}{"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1},{"b":2}', '{"a":', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    good = [r.i for r in df.filter(is_object("t", parse("t"))).collect()]
+    assert sorted(good) == [0, 1]
+    repeated = spark.createDataFrame([('{"a":1,"a":2}',)], "t string")
+    assert repeated.filter(is_object("t", parse("t"))).count() == 1
