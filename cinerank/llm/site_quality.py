@@ -62,7 +62,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     labelled = labels.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("__id"), F.col(label_col).cast("double").alias("good"))
     picked = labelled.orderBy(F.xxhash64("__id"), "__id", "good").limit(max_rows)
-    rows = (docs.select(F.col(id_col).alias("__doc"), text_col).join(picked, F.col("__doc") == F.col("__id"))
+    rows = (docs.select(F.col(id_col).alias("__doc"), text_col).join(F.broadcast(picked), F.col("__doc") == F.col("__id"))
             .select("good", _features(F.col(text_col)).alias("x")).limit(2 * max_rows).collect())
     good = np.array([r["good"] for r in rows])
     if len(set(good)) < 2:
