@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
@@ -23,3 +24,9 @@ def move(folder: str, temporary: str, final: str) -> None:
     source, target = posixpath.join(root, temporary), posixpath.join(root, final)
     if store.get_file_info(source).type != fs.FileType.NotFound:
         store.move(source, target)
+
+
+def spread_files(manifest: DataFrame) -> DataFrame:
+    """``manifest`` with about one ``file`` a task. So few rows would else be merged into one task,
+    which would read all the files."""
+    return manifest.repartition(max(manifest.count(), 1), "file")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinerank.lineage import written
-from cinerank.llm.storage import make_folder, move, open_store
+from cinerank.llm.storage import make_folder, move, open_store, spread_files
 
 NO_ID = np.iinfo(np.int64).min
 PARTS = ("bin", "offsets", "docs")
@@ -185,5 +185,4 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     }).assign(doc_id=lambda d: d["doc_id"].mask(d["doc_id"] == NO_ID))
                     first = last
 
-    return (spark.read.parquet(f"{folder}/_manifest").repartition(F.col("file"))
-            .mapInPandas(read, "doc_id long, start long, ids binary"))
+    return spread_files(spark.read.parquet(f"{folder}/_manifest")).mapInPandas(read, "doc_id long, start long, ids binary")

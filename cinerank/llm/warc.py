@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cinerank.lineage import written
 from cinerank.llm.sharding import assign_shards
-from cinerank.llm.storage import make_folder, move, open_store
+from cinerank.llm.storage import make_folder, move, open_store, spread_files
 
 LEAST_REVISIT_BYTES = 100
 _RECORD_URI = "urn:x-page:"
@@ -151,5 +151,5 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                             rows, held = [], 0
         yield pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    files = manifest.select("file").repartition(F.col("file"))
-    return files.mapInPandas(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary")
+    return spread_files(manifest.select("file")).mapInPandas(
+        read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary")
