@@ -17,6 +17,8 @@ from cinerank.functions.ordering import with_position
 EVENT_FIELDS = ["seq", "msg_key", "arrived_at", "user_id", "film_id", "rating", "ts",
                 "event_type", "source", "title", "wiki_title", "wiki_user"]
 
+# Seconds from 1970 to the end of the year 9999.
+LAST_SECOND = 253_402_300_799
 
 EVENT_JSON = {
     "user_id": ("userId", "int"),
@@ -69,14 +71,6 @@ def validate_feed_messages(messages: DataFrame) -> DataFrame:
     return classify(decode_messages(messages, keep_unparsed=True)).select("seq", "status", "reason")
 
 
-def quarantine(messages: DataFrame) -> DataFrame:
-    """The bad messages with their raw payload and reason, for a quarantine table."""
-    c = classify(decode_messages(messages, keep_unparsed=True))
-    return c.filter(F.col("status") == "bad").select(
-        *[x for x in ("seq", "topic_partition", "msg_key", "arrived_at") if x in c.columns],
-        "payload", "reason")
-
-
 def status_counts(messages: DataFrame) -> DataFrame:
     """Messages per status."""
     return validate_feed_messages(messages).groupBy("status").agg(F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,7 @@ what to look up and fold the results into the kept posters without ever clearing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.json_fields import is_object, json_string, parse
@@ -43,7 +43,7 @@ def poster_worklist(targets: DataFrame, links: DataFrame, posters: DataFrame,
     return work.select("film_id", "tmdb_ref")
 
 
-def poster_urls(responses: DataFrame, base: str | Column = IMAGE_BASE, size: str = IMAGE_SIZE) -> DataFrame:
+def poster_urls(responses: DataFrame, base: str = IMAGE_BASE, size: str = IMAGE_SIZE) -> DataFrame:
     """Per film, the URL from its final reply (largest ``response_id``), or null.
 
     Only a 200 reply whose body is a JSON object with a non-empty string ``poster_path`` gives a
@@ -55,9 +55,8 @@ def poster_urls(responses: DataFrame, base: str | Column = IMAGE_BASE, size: str
     v = parse("body")
     path = json_string(v, "poster_path")
     ok = (F.col("http_status") == 200) & is_object("body", v) & path.isNotNull() & (path != "")
-    prefix = base if isinstance(base, Column) else F.lit(base)
     return final.select("film_id", "tmdb_ref",
-                        F.when(ok, F.concat(prefix, F.lit(size), path)).alias("poster_url"))
+                        F.when(ok, F.concat(F.lit(base + size), path)).alias("poster_url"))
 
 
 def merge_posters(films: DataFrame, new_urls: DataFrame, posters: DataFrame) -> DataFrame:
@@ -73,12 +72,3 @@ def ensure_poster_column(movies: DataFrame) -> DataFrame:
     if "poster_url" in movies.columns:
         return movies
     return movies.withColumn("poster_url", F.lit(None).cast("string"))
-
-
-def configured_base(posters: DataFrame, default: str = IMAGE_BASE) -> DataFrame:
-    """One row ``base``: the image prefix most kept URLs use (up to ``/t/p/``), else ``default``."""
-    prefixes = (posters.select(F.regexp_extract("poster_url", r"^(.*?/t/p/)", 1).alias("base"))
-                .filter(F.col("base") != "")
-                .groupBy("base").agg(F.count(F.lit(1)).alias("n")))
-    best = prefixes.agg(F.max_by("base", F.struct("n", "base")).alias("base"))
-    return best.select(F.coalesce("base", F.lit(default)).alias("base"))

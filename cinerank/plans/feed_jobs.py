@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.functions.ordering import with_group_position
+from cinerank.lineage import written
 from cinerank.operators import events as E
 from cinerank.operators import taste as TS
 from cinerank.operators import trending as TR
+from cinerank.plans.change_jobs import emit_trending_events
 from cinerank.plans.inputs import Inputs
 from cinerank.session import default_parallelism, work_dir
 from cinerank.sources import speed_view as SV
-from cinerank.sources.topics import read_topic_stream, write_topic
+from cinerank.sources.topics import append_to_folder, last_seq, read_topic_stream
+from cinerank.sources.views import ViewStore
 from cinerank.streaming import consumer as CS
 
 log = logging.getLogger(__name__)
@@ -31,13 +34,18 @@ def validate_feed_messages(spark: SparkSession, root: str, quarantine_dir: str |
     Bad messages are written with their raw payload to ``<dir>/messages`` and the number of
     messages per status to ``<dir>/counts``, which is also logged.
     """
-    inputs = Inputs(spark, root)
     target = quarantine_dir or work_dir(spark, "quarantine")
-    E.quarantine(inputs.feed).write.mode("overwrite").parquet(f"{target}/messages")
-    E.status_counts(inputs.feed).write.mode("overwrite").parquet(f"{target}/counts")
+    # Written, so that the topic is decoded once.
+    classified = written(E.classify(_decoded(Inputs(spark, root), keep_unparsed=True)).select(
+        "seq", "topic_partition", "msg_key", "arrived_at", "status", "reason",
+        F.when(F.col("status") == "bad", F.col("payload")).alias("payload")), "classified")
+    (classified.filter("status = 'bad'").drop("status")
+     .write.mode("overwrite").parquet(f"{target}/messages"))
+    (classified.groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").parquet(f"{target}/counts"))
     counts = {r.status: r.n for r in spark.read.parquet(f"{target}/counts").collect()}
     log.info("topic messages per status: %s", counts)
-    return E.validate_feed_messages(inputs.feed)
+    return classified.select("seq", "status", "reason")
 
 
 def route_events(spark: SparkSession, root: str) -> DataFrame:
@@ -72,10 +80,10 @@ def genre_index(spark: SparkSession, root: str, cap: int = 500) -> DataFrame:
 
 def genre_picks(inputs: Inputs, cap: int = 500, top_n: int = 20) -> DataFrame:
     """Real-time genre picks of one data set, computed over the whole topic."""
-    ratings = E.rating_events(_decoded(inputs))
-    top = TS.top_user_genres(TS.genre_affinity(ratings, inputs.catalog))
-    return TS.genre_recommendations(top, TS.genre_index(inputs.catalog, cap), TS.seen_items(ratings),
-                                    inputs.catalog, top_n)
+    # Written, so that seen films and genre weights share one decoding of the topic.
+    pairs = written(TS.rated_pairs(E.rating_events(_decoded(inputs))), "rated-pairs")
+    top = TS.top_user_genres(TS.pair_affinity(pairs, inputs.catalog))
+    return TS.genre_recommendations(top, TS.genre_index(inputs.catalog, cap), pairs, inputs.catalog, top_n)
 
 
 def genre_recommendations(spark: SparkSession, root: str, cap: int = 500, top_n: int = 20) -> DataFrame:
@@ -101,26 +109,28 @@ def rating_events(spark: SparkSession, root: str, max_events: int = 0) -> DataFr
 
 def publish_rating_events(spark: SparkSession, root: str, max_events: int = 0,
                           topic_dir: str | None = None) -> DataFrame:
-    """Replay the rating log as keyed JSON rating events into a topic folder; return the events."""
-    events = E.rating_payloads(E.log_to_rating_events(Inputs(spark, root).rating_log, max_events))
+    """Replay the rating log as keyed JSON rating events into a topic folder; return the events.
+
+    They follow the messages that the topic already holds.
+    """
     target = topic_dir or work_dir(spark, "rating-topic")
-    write_topic(events.select("pos", F.col("msg_key").alias("key"), F.col("payload").alias("value")),
-                folder=target)
-    return (spark.read.parquet(target).select("pos", F.col("key").alias("msg_key"), F.col("value"))
-            .select("pos", "msg_key",
-                    F.get_json_object("value", "$.userId").cast("bigint").alias("user_id"),
-                    F.get_json_object("value", "$.movieId").cast("bigint").alias("film_id"),
-                    F.get_json_object("value", "$.rating").cast("double").alias("rating"),
-                    F.get_json_object("value", "$.event_type").alias("event_type"),
-                    F.get_json_object("value", "$.timestamp").cast("bigint").alias("ts")))
+    before = last_seq(spark, target)
+    events = E.rating_payloads(E.log_to_rating_events(Inputs(spark, root).rating_log, max_events))
+    sent = append_to_folder(events.select((F.col("pos") + before).alias("seq"), "msg_key", "payload",
+                                          F.current_timestamp().alias("arrived_at")), target)
+    return sent.select((F.col("seq") - before).alias("pos"), "msg_key",
+                       F.get_json_object("payload", "$.userId").cast("bigint").alias("user_id"),
+                       F.get_json_object("payload", "$.movieId").cast("bigint").alias("film_id"),
+                       F.get_json_object("payload", "$.rating").cast("double").alias("rating"),
+                       F.get_json_object("payload", "$.event_type").alias("event_type"),
+                       F.get_json_object("payload", "$.timestamp").cast("bigint").alias("ts"))
 
 
 def write_event_stream(spark: SparkSession, root: str, topic_dir: str | None = None) -> DataFrame:
     """Encode the valid events of the topic as keyed messages, write them, return them."""
-    encoded = E.encode_events(_decoded(Inputs(spark, root)))
-    target = topic_dir or work_dir(spark, "event-topic")
-    write_topic(encoded.select("seq", F.col("msg_key").alias("key"), "value"), folder=target)
-    return spark.read.parquet(target).select("seq", F.col("key").alias("msg_key"), "value")
+    encoded = E.encode_events(_decoded(Inputs(spark, root))).withColumnRenamed("value", "payload")
+    return (append_to_folder(encoded, topic_dir or work_dir(spark, "event-topic"))
+            .select("seq", "msg_key", F.col("payload").alias("value")))
 
 
 def read_event_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -166,32 +176,75 @@ def read_speed_view(spark: SparkSession, root: str, limit: int = 20) -> DataFram
     return SV.read_speed_view(spark, target, wanted, limit).select("view_key", "rank_pos", "film_id")
 
 
-def _consume(spark: SparkSession, root: str, genres: bool, trending: bool, cap: int = 500,
-             top_n: int = 20, window_sec: int = TR.WINDOW_SEC, top: int = TR.TOP,
-             max_files: int | None = None) -> CS.ConsumerPaths:
-    inputs = Inputs(spark, root)
-    paths = CS.ConsumerPaths(work_dir(spark, "consumer"))
-    source = inputs.path("feed_messages")
+def _consume(inputs: Inputs, topic: str, genres: bool = True, trending: bool = True,
+             max_files: int | None = None, paths: CS.ConsumerPaths | None = None) -> CS.ConsumerPaths:
+    """Run the consumer over a topic folder until it is drained; a stopped run goes on in its ``paths``."""
+    spark = inputs.spark
+    paths = paths or CS.ConsumerPaths(work_dir(spark, "consumer"))
     spread = default_parallelism(spark)
-    CS.run_consumer(spark, lambda: read_topic_stream(spark, schemas.FEED_MESSAGES, folder=source,
+    CS.run_consumer(spark, lambda: read_topic_stream(spark, schemas.FEED_MESSAGES, folder=topic,
                                                      max_files=max_files, spread_to=spread),
-                    inputs.catalog, paths, cap, top_n, window_sec, top, genres, trending)
+                    inputs.catalog, paths, genres=genres, trending=trending)
     return paths
 
 
+def consume_feed(spark: SparkSession, folder: str) -> CS.ConsumerPaths:
+    """Consume the whole topic as a stream; return where the speed view lies."""
+    inputs = Inputs(spark, folder)
+    return _consume(inputs, inputs.path("feed_messages"))
+
+
 def speed_view_consumer(spark: SparkSession, root: str) -> DataFrame:
     """Consume the whole topic as a stream; return the final speed view."""
-    return CS.speed_view(spark, _consume(spark, root, True, True))
+    return CS.speed_view(spark, consume_feed(spark, root))
+
+
+def replay_to_speed_view(spark: SparkSession, root: str, topic_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
+    """Publish the rating log and the matched page changes to one topic and consume it as a stream.
+
+    Returns the speed view that the consumer leaves, as a rebuild of it from the logs would.
+    """
+    inputs = Inputs(spark, root)
+    topic = topic_dir or work_dir(spark, "replay-topic")
+    publish_rating_events(spark, root, topic_dir=topic)
+    emit_trending_events(spark, root, topic_dir=topic)
+    return CS.speed_view(spark, _consume(inputs, topic, max_files=max_files))
 
 
 def stream_genre_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Consume the topic as a stream; return the users' stored genre lists."""
-    paths = _consume(spark, root, True, False)
+    inputs = Inputs(spark, root)
+    paths = _consume(inputs, inputs.path("feed_messages"), trending=False)
     return (SV.current_lists(spark, paths.user_view)
             .select(F.col("view_key").cast("bigint").alias("user_id"), "rank_pos", "film_id", "title", "score"))
 
 
 def stream_trending(spark: SparkSession, root: str) -> DataFrame:
     """Consume the topic as a stream; return the stored trending list."""
-    paths = _consume(spark, root, False, True)
+    inputs = Inputs(spark, root)
+    paths = _consume(inputs, inputs.path("feed_messages"), genres=False)
     return SV.current_lists(spark, paths.trending_view).select("rank_pos", "film_id", "title", "score")
+
+
+def land_topic_ratings(spark: SparkSession, root: str, lake_dir: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Append the topic's new rating events to the rating log of the lake; return the appended rows.
+
+    A lake without a rating log gets the one of ``root`` first. Each distinct row is appended once, unless
+    the log already holds an equal one, so a repeated run or delivery adds nothing. Rating events whose
+    timestamp is no integer, or none that a timestamp can hold, go to ``quarantine_dir``.
+    """
+    inputs = Inputs(spark, root)
+    store = ViewStore(lake_dir or work_dir(spark, "lake"))
+    if not store.exists(spark, "film_ratings"):
+        store.write(inputs.rating_log, "film_ratings")
+    events = E.rating_events(_decoded(inputs))
+    timed = F.coalesce(F.abs("ts") <= E.LAST_SECOND, F.lit(False))
+    (events.filter(~timed).select("seq", "msg_key", "arrived_at", "payload")
+     .write.mode("append").parquet(quarantine_dir or work_dir(spark, "untimed-ratings")))
+    rows = events.filter(timed).select("user_id", "film_id", F.col("rating").cast("float").alias("rating"),
+                                       F.timestamp_seconds("ts").alias("rated_at")).distinct()
+    new = written(rows.join(store.read(spark, "film_ratings", schemas.RATINGS), rows.columns, "left_anti"), "new-ratings")
+    new.write.mode("append").parquet(store.path("film_ratings"))
+    return new

@@ -32,21 +32,15 @@ def poster_worklist(spark: SparkSession, root: str, m: int = 1000, limit: int =
     return P.poster_worklist(_targets(inputs, None, m, limit), inputs.links, inputs.posters, force)
 
 
-def _urls(inputs: Inputs, size: str = P.IMAGE_SIZE, base: str | None = None) -> DataFrame:
-    # Unless given, the image prefix is the one the kept posters already use.
-    base = base or P.configured_base(inputs.posters).select("base").scalar()
-    return P.poster_urls(inputs.poster_responses, base, size)
-
-
-def poster_urls(spark: SparkSession, root: str, size: str = P.IMAGE_SIZE, base: str | None = None) -> DataFrame:
+def poster_urls(spark: SparkSession, root: str, size: str = P.IMAGE_SIZE, base: str = P.IMAGE_BASE) -> DataFrame:
     """Poster URLs from the final landed reply of each film, starting with ``base``."""
-    return _urls(Inputs(spark, root), size, base)
+    return P.poster_urls(Inputs(spark, root).poster_responses, base, size)
 
 
 def merge_posters(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Merge all new URLs into the kept posters; the result is written as a new table version."""
     inputs = Inputs(spark, root)
-    merged = P.merge_posters(inputs.catalog, _urls(inputs), inputs.posters)
+    merged = P.merge_posters(inputs.catalog, P.poster_urls(inputs.poster_responses), inputs.posters)
     target = os.path.join(out_dir or work_dir(spark, "posters"), "film_posters")
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -65,7 +59,7 @@ def poster_enrichment(spark: SparkSession, root: str, limit: int = 3000, force:
     out = out_dir or work_dir(spark, "posters")
     work = P.poster_worklist(_targets(inputs, recommended, m, limit), inputs.links, inputs.posters,
                              force).persist()
-    new = _urls(inputs).join(work.select("film_id"), "film_id", "left_semi").persist()
+    new = P.poster_urls(inputs.poster_responses).join(work.select("film_id"), "film_id", "left_semi").persist()
     merged = P.merge_posters(inputs.catalog, new, inputs.posters)
     merged.write.mode("errorifexists").parquet(os.path.join(out, "film_posters"))
     movies = P.ensure_poster_column(CJ.movies_view(inputs).drop("poster_url"))

@@ -169,11 +169,7 @@ links AS (
   SELECT film_id, arg_max(tmdb_ref, line_no) AS tmdb_ref FROM trimmed
   WHERE tmdb_ref IS NOT NULL AND tmdb_ref <> '' GROUP BY film_id)"""
 
-_POSTER_URLS = """bases AS (
-  SELECT regexp_extract(poster_url, '^(.*?/t/p/)', 1) AS base, count(*) AS n FROM film_posters
-  WHERE regexp_extract(poster_url, '^(.*?/t/p/)', 1) <> '' GROUP BY 1),
-chosen AS (SELECT coalesce((SELECT arg_max(base, (n, base)) FROM bases), 'https://image.tmdb.org/t/p/') AS base),
-final AS (
+_POSTER_URLS = """final AS (
   SELECT film_id, arg_max_null(tmdb_ref, response_id) AS tmdb_ref,
          arg_max_null(http_status, response_id) AS http_status, arg_max_null(body, response_id) AS body
   FROM poster_responses GROUP BY film_id),
@@ -184,7 +180,7 @@ urls AS (
   SELECT film_id, tmdb_ref,
          CASE WHEN http_status = 200 AND ok AND json_type(body, '$.poster_path') = 'VARCHAR'
                    AND json_extract_string(body, '$.poster_path') <> ''
-              THEN (SELECT base FROM chosen) || 'w342' || json_extract_string(body, '$.poster_path') END
+              THEN 'https://image.tmdb.org/t/p/w342' || json_extract_string(body, '$.poster_path') END
            AS poster_url
   FROM typed)"""
 
