@@ -6,15 +6,23 @@ values and the seed, never on partitioning, so reruns and restarts give the same
 
 from __future__ import annotations
 
+import math
+from datetime import datetime
+from fractions import Fraction
+
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.ordering import first_n
+from cinerank.lineage import written
 from cinerank.session import shared_root
 
 _MASK53 = (1 << 53) - 1
 
+BACKTEST = ("cut_at timestamp, n_train bigint, n_test bigint, n_scored bigint, rmse double, mae double, "
+            "baseline_rmse double, users_judged bigint, hit_rate double")
+
 
 def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
     """``ratings`` plus ``side`` ('train' or 'test'), decided by a seeded hash of the row."""
@@ -25,6 +33,58 @@ def split_ratings(ratings: DataFrame, train_fraction: float = 0.8, seed: int = 4
             .drop("_h"))
 
 
+def time_at_share(ratings: DataFrame, share: float = 0.8) -> datetime | None:
+    """The earliest ``rated_at`` at or before which at least ``share`` of the rows lie.
+
+    Found by counting rows per day, then per second of that day, then per microsecond of that second, so
+    no step sorts the log or holds more groups than a day has seconds or a second has microseconds.
+    """
+    times = ratings.select(F.unix_micros("rated_at").alias("at"), "rated_at")
+    needed = math.ceil(Fraction(str(share)) * times.count())
+    if not needed:
+        return None
+    for width in (86_400_000_000, 1_000_000, 1):
+        counts = times.groupBy(F.floor(F.col("at") / F.lit(width)).alias("part")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("rated_at").alias("rated_at"))
+        up_to = counts.withColumn("up_to", F.sum("n").over(Window.orderBy("part")))
+        part = up_to.filter(F.col("up_to") >= needed).orderBy("part").first()
+        needed -= part["up_to"] - part["n"]
+        times = times.filter(F.floor(F.col("at") / F.lit(width)) == part["part"])
+    return part["rated_at"]
+
+
+def backtest(ratings: DataFrame, cut_at: datetime | None = None, rank: int = 64, max_iter: int = 10,
+             reg: float = 0.08, top_n: int = 20, liked: float = 4.0, num_blocks: int | None = None) -> DataFrame:
+    """Train on ratings up to ``cut_at``, test on later ones; one row of counts, errors and hits.
+
+    ``cut_at`` defaults to the time that 80% of the ratings do not exceed. Errors are over the test rows
+    whose user and film were both trained, beside those of always predicting the training mean.
+    ``hit_rate`` is the share of trained users with a later rating of at least ``liked`` who gave one to a
+    film among their ``top_n``. An error or a share over nothing is null.
+    """
+    rows = ratings.filter(F.col("rating").isNotNull())
+    cut_at = cut_at or time_at_share(rows)
+    train, test = rows.filter(F.col("rated_at") <= F.lit(cut_at)), rows.filter(F.col("rated_at") > F.lit(cut_at))
+    spark = ratings.sparkSession
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    n_test = test.count()
+    figures = [cut_at, n_train, n_test]
+    if not n_train:
+        return spark.createDataFrame([(*figures, 0, None, None, None, 0, None)], BACKTEST)
+    model = train_als(train, rank, max_iter, reg, num_blocks=num_blocks)
+    predicted = written(predict_ratings(model, test), "backtest")
+    errors = evaluate_predictions(predicted).first()
+    baseline = predicted.agg(F.sqrt(F.avg(F.pow(F.col("rating").cast("double") - mean, 2)))).first()[0]
+    good = (test.filter(F.col("rating") >= liked).select("user_id", "film_id").distinct()
+            .join(user_factors(model).select("user_id"), "user_id", "left_semi"))
+    judged = good.select("user_id").distinct()
+    picks = flatten_recommendations(recommend_user_subset(model, judged, top_n)).select("user_id", "film_id")
+    n_judged = judged.count()
+    hits = good.join(picks, ["user_id", "film_id"], "left_semi").select("user_id").distinct().count() if n_judged else 0
+    return spark.createDataFrame([(*figures, errors["n"], errors["rmse"], errors["mae"], baseline, n_judged,
+                                   hits / n_judged if n_judged else None)], BACKTEST)
+
+
 def training_rows(split: DataFrame) -> DataFrame:
     """The training side with ratings present."""
     return split.filter((F.col("side") == "train") & F.col("rating").isNotNull())

@@ -138,6 +138,21 @@ def user_history(ratings: DataFrame, users: DataFrame | None = None, k: int = 10
             .select("user_id", "rank_pos", "film_id", "rating"))
 
 
+def rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per film and calendar month (UTC) with a rating: its mean and count, and both to date.
+
+    The running totals walk over a film's months, not over its ratings.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    months = (ratings.filter(F.col("rating").isNotNull())
+              .groupBy("film_id", F.trunc(day, "month").alias("month"))
+              .agg(F.sum(F.col("rating").cast("double")).alias("total"), F.count(F.lit(1)).alias("num_ratings")))
+    so_far = Window.partitionBy("film_id").orderBy("month")
+    return months.select("film_id", "month", (F.col("total") / F.col("num_ratings")).alias("avg_rating"), "num_ratings",
+                         (F.sum("total").over(so_far) / F.sum("num_ratings").over(so_far)).alias("avg_to_date"),
+                         F.sum("num_ratings").over(so_far).alias("num_to_date"))
+
+
 def sample_ratings(ratings: DataFrame, n: int = 300_000) -> DataFrame:
     """The first ``n`` rating rows by user, film, time and rating (nulls first), for quick runs."""
     order = [F.col("user_id").asc(), F.col("film_id").asc(), F.col("rated_at").asc(),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog as C
+from cinerank.operators.similarity import similar_by_audience
 from cinerank.plans.inputs import Inputs
 
 
@@ -85,6 +86,17 @@ def sample_ratings(spark: SparkSession, root: str, n: int = 300_000) -> DataFram
     return C.sample_ratings(Inputs(spark, root).rating_log, n)
 
 
+def rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating and volume per film and month, with the totals to date."""
+    return C.rating_drift(Inputs(spark, root).rating_log)
+
+
+def similar_films(spark: SparkSession, root: str, top_n: int = 20, min_common: int = 5) -> DataFrame:
+    """For each film, the catalog films whose audience overlaps most with its own."""
+    inputs = Inputs(spark, root)
+    return similar_by_audience(inputs.ratings, inputs.catalog, top_n, min_common)
+
+
 def chart_data(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
     """The three report charts in one frame: ``(chart, pos, label, value)``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from cinerank.operators import catalog as C
 from cinerank.operators.scoring import recommend_among_popular as score_among_popular
 from cinerank.plans.inputs import Inputs
 from cinerank.plans.model_run import ModelRun, holdout_errors, model_run
-from cinerank.session import work_dir
+from cinerank.session import default_parallelism, work_dir
 from cinerank.sources.views import ViewStore
 
 # Parameters of the daily retrain.
@@ -54,6 +56,14 @@ def holdout_evaluation(spark: SparkSession, root: str, rank: int = RANK, max_ite
                          n_train.alias("n_train"), F.col("n").alias("n_test"))
 
 
+def backtest_model(spark: SparkSession, root: str, cut_at: str | None = None) -> DataFrame:
+    """The model's errors and hits on ratings after ``cut_at`` (an ISO time; by default the last fifth),
+    when trained on those before."""
+    cut = datetime.fromisoformat(cut_at) if cut_at else None
+    return als.backtest(Inputs(spark, root).rating_log, cut, RANK, MAX_ITER, REG,
+                        num_blocks=max(10, default_parallelism(spark)))
+
+
 def select_users(spark: SparkSession, root: str, n: int = 0) -> DataFrame:
     """Distinct users; the ``n`` smallest ids when ``n > 0``."""
     return als.select_users(Inputs(spark, root).ratings, n)

@@ -374,6 +374,33 @@ WRITTEN_RATINGS_SQL = "SELECT user_id, film_id, rating, rated_at FROM film_ratin
 
 KEPT_POSTERS_SQL = "SELECT film_id, poster_url, updated_at FROM film_posters"
 
+RATING_DRIFT_SQL = """WITH months AS (
+  SELECT film_id, date_trunc('month', rated_at)::DATE AS month, sum(rating::DOUBLE) AS total, count(*) AS n
+  FROM film_ratings WHERE rating IS NOT NULL GROUP BY ALL)
+SELECT film_id, month, total / n AS avg_rating, n AS num_ratings,
+       sum(total) OVER so_far / sum(n) OVER so_far AS avg_to_date, (sum(n) OVER so_far)::BIGINT AS num_to_date
+FROM months WINDOW so_far AS (PARTITION BY film_id ORDER BY month)"""
+
+SIMILAR_FILMS_SQL = """WITH likes AS (
+  SELECT DISTINCT user_id, film_id FROM film_ratings SEMI JOIN films USING (film_id) WHERE rating >= 3.5),
+fans AS (SELECT film_id, count(*) AS n FROM likes GROUP BY film_id),
+pairs AS (
+  SELECT a.film_id, b.film_id AS similar_id, count(*) AS common_users
+  FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.film_id <> b.film_id
+  GROUP BY ALL HAVING count(*) >= 5),
+scored AS (
+  SELECT p.*, common_users / (f.n + g.n - common_users) AS similarity
+  FROM pairs p JOIN fans f ON f.film_id = p.film_id JOIN fans g ON g.film_id = p.similar_id)
+SELECT s.film_id, row_number() OVER (PARTITION BY s.film_id ORDER BY similarity DESC, similar_id)::INTEGER AS rank_pos,
+       similar_id, t.title, similarity, common_users
+FROM scored s JOIN films t ON t.film_id = s.similar_id QUALIFY rank_pos <= 20"""
+
+LANDED_TOPIC_RATINGS_SQL = f"""WITH {_DECODED}
+SELECT DISTINCT user_id, film_id, rating::FLOAT AS rating, make_timestamp(ts * 1000000) AS rated_at
+FROM rating_events e WHERE ts IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM film_ratings r WHERE r.user_id = e.user_id AND r.film_id = e.film_id
+    AND r.rating = e.rating::FLOAT AND epoch_us(r.rated_at) = e.ts * 1000000)"""
+
 STATEMENTS: dict[str, str] = {
     "read_ratings": RATING_LOG_SQL,
     "read_catalog": CATALOG_WITH_GENRE_LISTS_SQL,
@@ -422,4 +449,7 @@ STATEMENTS: dict[str, str] = {
     "poster_targets": POSTER_TARGETS_SQL,
     "poster_worklist": POSTER_WORKLIST_SQL,
     "poster_enrichment": ENRICHED_POSTERS_SQL,
+    "rating_drift": RATING_DRIFT_SQL,
+    "similar_films": SIMILAR_FILMS_SQL,
+    "land_topic_ratings": LANDED_TOPIC_RATINGS_SQL,
 }

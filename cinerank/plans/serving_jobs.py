@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.lineage import written
 from cinerank.operators import catalog as C
 from cinerank.operators import events as E
 from cinerank.operators import serving as Q
@@ -19,6 +20,8 @@ from cinerank.plans import feed_jobs as FJ
 from cinerank.plans import model_jobs as MJ
 from cinerank.plans.inputs import Inputs
 from cinerank.plans.model_run import holdout_errors, model_run
+from cinerank.sources.speed_view import read_speed_view
+from cinerank.sources.views import ViewStore
 
 
 def requested_users(inputs: Inputs) -> DataFrame:
@@ -53,7 +56,8 @@ def attach_posters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _picks(inputs: Inputs) -> DataFrame:
-    return MJ.batch_picks(inputs.spark, inputs.root)
+    # Written, because pages use them several times and every use would score all users again.
+    return written(MJ.batch_picks(inputs.spark, inputs.root), "picks")
 
 
 def user_recommendations_page(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -95,6 +99,23 @@ def user_feed(spark: SparkSession, root: str) -> DataFrame:
                        inputs.posters)
 
 
+def stored_user_feed(users: DataFrame, views: ViewStore, speed_view: str | list[str], posters: DataFrame) -> DataFrame:
+    """:func:`user_feed` for ``users`` from what earlier runs stored, as a page view needs it.
+
+    Reads the views ``movies``, ``popular_movies``, ``user_history`` and ``user_recommendations`` and the
+    speed view, but neither the rating log, the topic nor a model: pages change when those are written.
+    """
+    spark = users.sparkSession
+    movies = views.read(spark, "movies")
+    history = Q.user_history_page(views.read(spark, "user_history"), users, movies, posters, 10)
+    recs = Q.user_recommendations_page(views.read(spark, "user_recommendations"), users, movies, posters, 20)
+    lists = (read_speed_view(spark, speed_view, users.select(F.col("user_id").cast("string").alias("view_key")), 20)
+             .select(F.col("view_key").cast("bigint").alias("user_id"), "rank_pos", "film_id", "score"))
+    realtime = lists.join(movies.select("film_id", "title"), "film_id", "left")
+    popular = Q.popular_page(views.read(spark, "popular_movies"), posters, 12)
+    return Q.user_feed(users, history, recs, realtime, popular, posters)
+
+
 def combined_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Batch and real-time picks side by side for every requested user."""
     inputs = Inputs(spark, root)

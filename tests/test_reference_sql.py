@@ -56,6 +56,9 @@ JOBS = {
     "poster_targets": poster_jobs.poster_targets,
     "poster_worklist": poster_jobs.poster_worklist,
     "poster_enrichment": poster_jobs.poster_enrichment,
+    "rating_drift": catalog_jobs.rating_drift,
+    "similar_films": catalog_jobs.similar_films,
+    "land_topic_ratings": feed_jobs.land_topic_ratings,
 }
 
 
