@@ -1,12 +1,15 @@
 """Quality rules: fixed base rules, then multivariate outliers by robust covariance.
 
 Four transformed statistics of a text form a vector. Per language and source, the minimum covariance
-determinant estimate describes the bulk of the vectors: the mean and covariance of the share of rows
-that lie closest together. Texts whose Mahalanobis distance from it is too large are rejected.
+determinant estimate describes the bulk of the vectors: the mean and covariance of the half of the rows
+that lie closest together. Texts whose Mahalanobis distance from it is too large are rejected, also
+when they are nearly as many as the others.
 
 The estimate is found by concentration steps over all rows: distances under the current estimate,
-then mean and covariance of the closest rows. A step gathers the moments of each group in bins of
-distance, so a group of any size sends a bounded number of rows through the shuffle.
+then mean and covariance of the closest rows. Steps only lead to a nearby optimum, so they run from
+several starts that outliers hardly move, and the result of the smallest determinant counts. A step
+gathers the moments of each group in bins of distance, so a group of any size sends a bounded number
+of rows through the shuffle.
 """
 
 from __future__ import annotations
@@ -36,6 +39,9 @@ VECTOR = tuple(LEAST_SPREAD)
 PAIRS = tuple(combinations_with_replacement(range(len(VECTOR)), 2))
 # Distances are binned at this width up to a last bin that takes the rest.
 BIN_WIDTH, LAST_BIN = 0.1, 400
+# Medians and quartiles are read from counts of values, rounded to this part of their least spread.
+ROUNDED = 0.1
+ESTIMATE = "__pool string, __start int, __volume double, __mean array<double>, __inverse array<double>"
 # Bytes that start a UTF-8 character; what remains without them are continuation bytes.
 _STARTS = bytes(b for b in range(256) if b & 0xC0 != 0x80)
 
@@ -73,21 +79,50 @@ def _vector() -> dict[str, Column]:
             "__lines": F.log1p("n_dup_lines"), "__repeats": F.col("n_repeat_words") / words}
 
 
-def _estimates(share: float):
-    """For one group: mean and inverse covariance of the closest ``share`` of its rows."""
-    spread = np.diag(np.square(list(LEAST_SPREAD.values())))
+def _estimate(pool: str, start: int, mean: np.ndarray, cov: np.ndarray) -> tuple:
+    """A row of ``ESTIMATE``."""
+    cov = cov + np.diag(np.square(list(LEAST_SPREAD.values())))
+    return pool, start, np.linalg.det(cov), mean.tolist(), np.linalg.inv(cov).ravel().tolist()
+
+
+def _starts(values: pd.DataFrame) -> pd.DataFrame:
+    """For one group: median, quartiles and mean of each statistic, with its median deviation as spread."""
+    centres, spread = np.zeros((4, len(VECTOR))), np.zeros(len(VECTOR))
+    for axis, counted in values.groupby("axis"):
+        at, n = counted["at"].to_numpy(), counted["n"].to_numpy()
+
+        def quantiles(x: np.ndarray, shares: list[float]) -> np.ndarray:
+            order = np.argsort(x, kind="stable")
+            return x[order][np.searchsorted(n[order].cumsum(), np.array(shares) * n.sum())]
+        centres[:, axis] = *quantiles(at, [0.5, 0.25, 0.75]), np.average(at, weights=n)
+        spread[axis] = 1.4826 * quantiles(abs(at - centres[0, axis]), [0.5])[0]  # as a standard deviation
+    unit = ROUNDED * np.array(list(LEAST_SPREAD.values()))
+    return pd.DataFrame([_estimate(values["__pool"].iloc[0], k, centre * unit, np.diag(np.square(spread * unit)))
+                         for k, centre in enumerate(centres)])
+
+
+def _widening(share: float) -> float:
+    """Covariance of normal vectors over that of the ``share`` of them closest to their mean."""
+    half = np.linspace(0, 40, 40001)  # half of the squared distance
+    within = 1 - np.exp(-half) * (1 + half)  # chi-squared distribution of 4 degrees of freedom, then of 6
+    return share / np.interp(share, within, within - np.exp(-half) * half ** 2 / 2)
+
+
+def _concentrated(share: float):
+    """For one group and start: the estimate from the closest ``share`` of its rows."""
+    widening = _widening(share)
 
     def estimate(bins: pd.DataFrame) -> pd.DataFrame:
         bins = bins.sort_values("bin")
-        need = share * bins["n"].sum()
-        inner = bins[bins["n"].cumsum().shift(fill_value=0) < need]
-        n = inner["n"].sum()
-        mean = inner[[f"s{i}" for i in range(len(VECTOR))]].sum().to_numpy() / n
+        before = bins["n"].cumsum() - bins["n"]
+        # The last bin counts by the part of it that is still needed.
+        part = ((share * bins["n"].sum() - before) / bins["n"]).clip(0, 1)
+        n = (part * bins["n"]).sum()
+        mean = np.array([(part * bins[f"s{i}"]).sum() / n for i in range(len(VECTOR))])
         cov = np.zeros((len(VECTOR),) * 2)
         for i, j in PAIRS:
-            cov[i, j] = cov[j, i] = inner[f"s{i}_{j}"].sum() / n - mean[i] * mean[j]
-        inverse = np.linalg.inv(cov + spread)
-        return pd.DataFrame({"__pool": [bins["__pool"].iloc[0]], "__mean": [mean.tolist()], "__inverse": [inverse.ravel().tolist()]})
+            cov[i, j] = cov[j, i] = (part * bins[f"s{i}_{j}"]).sum() / n - mean[i] * mean[j]
+        return pd.DataFrame([_estimate(bins["__pool"].iloc[0], bins["__start"].iloc[0], mean, widening * cov)])
     return estimate
 
 
@@ -99,7 +134,7 @@ def _distance() -> Column:
 
 
 def reject_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                    share: float = 0.75, steps: int = 4, max_distance: float = 5.0,
+                    share: float = 0.5, steps: int = 4, max_distance: float = 5.0,
                     min_rows: int = 200) -> DataFrame:
     """``docs`` without its text, plus ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
 
@@ -125,16 +160,19 @@ def reject_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "la
         .otherwise(F.lit("all")).alias("__pool")), "quality-rules")
     pooled = written(good.join(pools, F.col("__site") == F.col("__member")).select("__pool", *VECTOR), "quality-rules")
 
-    # The first estimate takes every row to be equally close; each step then drops the far ones.
-    at, estimates = pooled.withColumn("bin", F.lit(0)), None
+    values = F.inline(F.array(*[F.struct(F.lit(i).alias("axis"), F.round(F.col(v) / (ROUNDED * LEAST_SPREAD[v])).alias("at"))
+                                for i, v in enumerate(VECTOR)]))
+    estimates = written(pooled.select("__pool", values).groupBy("__pool", "axis", "at").agg(F.count(F.lit(1)).alias("n"))
+                        .groupBy("__pool").applyInPandas(_starts, ESTIMATE), "quality-rules")
     sums = [F.sum(v).alias(f"s{i}") for i, v in enumerate(VECTOR)]
     sums += [F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])).alias(f"s{i}_{j}") for i, j in PAIRS]
-    for _ in range(steps + 1):
-        bins = at.groupBy("__pool", "bin").agg(F.count(F.lit(1)).alias("n"), *sums)
-        estimates = written(bins.groupBy("__pool").applyInPandas(
-            _estimates(share), "__pool string, __mean array<double>, __inverse array<double>"), "quality-rules")
-        at = pooled.join(estimates, "__pool").withColumn(
-            "bin", F.least(F.lit(LAST_BIN), F.floor(_distance() / BIN_WIDTH)).cast("int"))
+    for _ in range(steps):
+        bins = (pooled.join(estimates, "__pool")
+                .withColumn("bin", F.least(F.lit(LAST_BIN), F.floor(_distance() / BIN_WIDTH)).cast("int"))
+                .groupBy("__pool", "__start", "bin").agg(F.count(F.lit(1)).alias("n"), *sums))
+        estimates = written(bins.groupBy("__pool", "__start").applyInPandas(_concentrated(share), ESTIMATE), "quality-rules")
+    estimates = estimates.groupBy("__pool").agg(
+        F.min(F.struct("__volume", "__start", "__mean", "__inverse")).alias("best")).select("__pool", "best.*")
     judged = (rows.join(pools, F.col("__site") == F.col("__member"), "left").join(estimates, "__pool", "left")
               .withColumn("distance", F.when(~F.col("base_failed"), _distance())))
     return judged.select(*others, *COUNTS, "base_failed", "distance",
