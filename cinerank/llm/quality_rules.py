@@ -3,7 +3,8 @@
 Four transformed statistics of a text form a vector. Per language and source, the minimum covariance
 determinant estimate describes the bulk of the vectors: the mean and covariance of the half of the rows
 that lie closest together. Texts whose Mahalanobis distance from it is too large are rejected, also
-when they are nearly as many as the others.
+when they are nearly as many as the others. The fewer rows a source has, the more its estimate leans
+on that of its language, and likewise a language's on that of all texts.
 
 The estimate is found by concentration steps over all rows: distances under the current estimate,
 then mean and covariance of the closest rows. Steps only lead to a nearby optimum, so they run from
@@ -41,7 +42,8 @@ PAIRS = tuple(combinations_with_replacement(range(len(VECTOR)), 2))
 BIN_WIDTH, LAST_BIN = 0.1, 400
 # Medians and quartiles are read from counts of values, rounded to this part of their least spread.
 ROUNDED = 0.1
-ESTIMATE = "__pool string, __start int, __volume double, __mean array<double>, __inverse array<double>"
+ESTIMATE = ("__group string, __start int, __volume double, __rows long, __mean array<double>, "
+            "__cov array<double>, __inverse array<double>")
 # Bytes that start a UTF-8 character; what remains without them are continuation bytes.
 _STARTS = bytes(b for b in range(256) if b & 0xC0 != 0x80)
 
@@ -79,10 +81,10 @@ def _vector() -> dict[str, Column]:
             "__lines": F.log1p("n_dup_lines"), "__repeats": F.col("n_repeat_words") / words}
 
 
-def _estimate(pool: str, start: int, mean: np.ndarray, cov: np.ndarray) -> tuple:
+def _estimate(group: str, start: int, rows: int, mean: np.ndarray, cov: np.ndarray) -> tuple:
     """A row of ``ESTIMATE``."""
-    cov = cov + np.diag(np.square(list(LEAST_SPREAD.values())))
-    return pool, start, np.linalg.det(cov), mean.tolist(), np.linalg.inv(cov).ravel().tolist()
+    spread = cov + np.diag(np.square(list(LEAST_SPREAD.values())))
+    return group, start, np.linalg.det(spread), rows, mean.tolist(), cov.ravel().tolist(), np.linalg.inv(spread).ravel().tolist()
 
 
 def _starts(values: pd.DataFrame) -> pd.DataFrame:
@@ -97,7 +99,7 @@ def _starts(values: pd.DataFrame) -> pd.DataFrame:
         centres[:, axis] = *quantiles(at, [0.5, 0.25, 0.75]), np.average(at, weights=n)
         spread[axis] = 1.4826 * quantiles(abs(at - centres[0, axis]), [0.5])[0]  # as a standard deviation
     unit = ROUNDED * np.array(list(LEAST_SPREAD.values()))
-    return pd.DataFrame([_estimate(values["__pool"].iloc[0], k, centre * unit, np.diag(np.square(spread * unit)))
+    return pd.DataFrame([_estimate(values["__group"].iloc[0], k, n.sum(), centre * unit, np.diag(np.square(spread * unit)))
                          for k, centre in enumerate(centres)])
 
 
@@ -122,10 +124,22 @@ def _concentrated(share: float):
         cov = np.zeros((len(VECTOR),) * 2)
         for i, j in PAIRS:
             cov[i, j] = cov[j, i] = (part * bins[f"s{i}_{j}"]).sum() / n - mean[i] * mean[j]
-        return pd.DataFrame([_estimate(bins["__pool"].iloc[0], bins["__start"].iloc[0], mean, widening * cov)])
+        return pd.DataFrame([_estimate(bins["__group"].iloc[0], bins["__start"].iloc[0], bins["n"].sum(), mean, widening * cov)])
     return estimate
 
 
+def _blended(min_rows: int):
+    """For one source: its estimate, blended with those of the wider groups that it belongs to."""
+    def blend(levels: pd.DataFrame) -> pd.DataFrame:
+        mean, cov = np.zeros(len(VECTOR)), np.zeros(len(VECTOR) ** 2)
+        for level in levels.sort_values("level").to_dict("records"):
+            own = level["__rows"] / (level["__rows"] + min_rows) if level["level"] else 1.0
+            mean = own * np.array(level["__mean"]) + (1 - own) * mean
+            cov = own * np.array(level["__cov"]) + (1 - own) * cov
+        return pd.DataFrame([_estimate(level["__group"], 0, level["__rows"], mean, cov.reshape((len(VECTOR),) * 2))])
+    return blend
+
+
 def _distance() -> Column:
     """Mahalanobis distance of the row's vector from the estimate joined to it."""
     off = [F.col(v) - F.col("__mean")[i] for i, v in enumerate(VECTOR)]
@@ -135,45 +149,46 @@ def _distance() -> Column:
 
 def reject_outliers(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
                     share: float = 0.5, steps: int = 4, max_distance: float = 5.0,
-                    min_rows: int = 200) -> DataFrame:
+                    min_rows: int = 20) -> DataFrame:
     """``docs`` without its text, plus ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
 
     The base rules reject texts under 50 words and texts of which more than half the words lie in
     three-word windows that occur twice or more. The others are compared with the estimate of their
-    language and source (null being a value like any other); groups under ``min_rows`` rows are
-    pooled per language, and languages that stay under it as one pool. ``share`` of a pool's rows
-    form its estimate, and rows over ``max_distance`` are rejected.
+    language and source (null being a value like any other). ``share`` of a group's rows form its own
+    estimate, which counts as much as its language's at ``min_rows`` rows, more above and less below;
+    a language's is blended with that of all texts in the same way. Rows over ``max_distance`` are
+    rejected.
     """
     counted = docs.drop(*[c for c in RESULTS if c != text_col]).withColumn("__counts", text_counts(F.col(text_col)))
     others = [c for c in counted.columns if c not in (text_col, "__counts")]
     counted = counted.select(*others, "__counts.*").withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                                         | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    rows = written(counted.withColumns(_vector() | {"__lang": group_key(lang_col),
-                                                    "__site": group_key(lang_col, source_col)}),
-                   "quality-rules")
+    groups = F.array(F.lit("all"), F.concat(F.lit("language "), group_key(lang_col)),
+                     F.concat(F.lit("source "), group_key(lang_col, source_col)))
+    rows = written(counted.withColumns(_vector() | {"__groups": groups}), "quality-rules")
     good = rows.filter("NOT base_failed")
-    sites = good.groupBy("__lang", "__site").count()
-    langs = sites.groupBy("__lang").agg(F.sum(F.when(F.col("count") < min_rows, F.col("count"))).alias("rest"))
-    pools = written(sites.join(langs, "__lang").select(
-        F.col("__site").alias("__member"),
-        F.when(F.col("count") >= min_rows, F.col("__site")).when(F.col("rest") >= min_rows, F.col("__lang"))
-        .otherwise(F.lit("all")).alias("__pool")), "quality-rules")
-    pooled = written(good.join(pools, F.col("__site") == F.col("__member")).select("__pool", *VECTOR), "quality-rules")
+    grouped = written(good.select(F.explode("__groups").alias("__group"), *VECTOR), "quality-rules")
 
     values = F.inline(F.array(*[F.struct(F.lit(i).alias("axis"), F.round(F.col(v) / (ROUNDED * LEAST_SPREAD[v])).alias("at"))
                                 for i, v in enumerate(VECTOR)]))
-    estimates = written(pooled.select("__pool", values).groupBy("__pool", "axis", "at").agg(F.count(F.lit(1)).alias("n"))
-                        .groupBy("__pool").applyInPandas(_starts, ESTIMATE), "quality-rules")
+    estimates = written(grouped.select("__group", values).groupBy("__group", "axis", "at").agg(F.count(F.lit(1)).alias("n"))
+                        .groupBy("__group").applyInPandas(_starts, ESTIMATE), "quality-rules")
     sums = [F.sum(v).alias(f"s{i}") for i, v in enumerate(VECTOR)]
     sums += [F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])).alias(f"s{i}_{j}") for i, j in PAIRS]
     for _ in range(steps):
-        bins = (pooled.join(estimates, "__pool")
+        # Grouping by a struct keeps Spark from reusing the partitions of a shuffled join, which would
+        # leave all rows of a large group to one task.
+        bins = (grouped.join(estimates, "__group")
                 .withColumn("bin", F.least(F.lit(LAST_BIN), F.floor(_distance() / BIN_WIDTH)).cast("int"))
-                .groupBy("__pool", "__start", "bin").agg(F.count(F.lit(1)).alias("n"), *sums))
-        estimates = written(bins.groupBy("__pool", "__start").applyInPandas(_concentrated(share), ESTIMATE), "quality-rules")
-    estimates = estimates.groupBy("__pool").agg(
-        F.min(F.struct("__volume", "__start", "__mean", "__inverse")).alias("best")).select("__pool", "best.*")
-    judged = (rows.join(pools, F.col("__site") == F.col("__member"), "left").join(estimates, "__pool", "left")
+                .groupBy(F.struct("__group", "__start").alias("of"), "bin").agg(F.count(F.lit(1)).alias("n"), *sums)
+                .select("of.*", "bin", "n", *[f"s{i}" for i in range(len(VECTOR))], *[f"s{i}_{j}" for i, j in PAIRS]))
+        estimates = written(bins.groupBy("__group", "__start").applyInPandas(_concentrated(share), ESTIMATE), "quality-rules")
+    best = (estimates.groupBy("__group").agg(F.min(F.struct("__volume", "__start", "__rows", "__mean", "__cov")).alias("best"))
+            .select("__group", "best.*"))
+    levels = good.select("__groups").distinct().select(F.col("__groups")[2].alias("source"),
+                                                       F.posexplode("__groups").alias("level", "__group"))
+    blended = written(levels.join(best, "__group").groupBy("source").applyInPandas(_blended(min_rows), ESTIMATE), "quality-rules")
+    judged = (rows.join(blended, F.col("__groups")[2] == F.col("__group"), "left")
               .withColumn("distance", F.when(~F.col("base_failed"), _distance())))
     return judged.select(*others, *COUNTS, "base_failed", "distance",
                          (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)).alias("kept"))
