@@ -31,6 +31,7 @@ _SEGMENT = 1 << 17  # bytes of a filter that travel as one row
 _KEY_BYTES = 16
 _FOLLOW_BYTES = bytes(range(0x80, 0xC0))  # UTF-8 bytes that continue a character
 _SLICE_ROWS = 512
+_HOT_KEYS = 5000
 
 
 def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -164,9 +165,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("id"), text.cast("binary").alias("text"))
     suspects = written(_suspects(rows, _merged_filter(rows.select("text"), n_bits, min_chars), n_bits, min_chars), "line-dedup")
     order = F.struct(F.col("id").isNull(), F.col("id").alias("id"))
-    repeated = (suspects.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last"))
-                .filter("first <> last").select("key", "first.id"))
-    gone = (suspects.join(repeated.withColumnRenamed("id", "first"), "key").filter(~F.col("id").eqNullSafe(F.col("first")))
+    repeated = written(suspects.groupBy("key").agg(F.min(order).alias("first"), F.max(order).alias("last"), F.count("*").alias("n"))
+                       .filter("first <> last").select("key", F.col("first.id").alias("first"), "n"), "line-dedup")
+    # At most _HOT_KEYS keys hold more than such a part of all suspects. They are broadcast, so that no
+    # task gets all documents with a very common line.
+    is_hot = F.col("n") * _HOT_KEYS > suspects.count()
+    hot = F.broadcast(repeated.filter(is_hot).drop("n"))
+    others = suspects.join(hot, "key", "left_anti").join(repeated.filter(~is_hot).drop("n"), "key")
+    gone = (suspects.join(hot, "key").unionByName(others).filter(~F.col("id").eqNullSafe(F.col("first")))
             .groupBy("id").agg(F.collect_set("key").alias("__gone")).withColumnRenamed("id", "__id"))
 
     @F.pandas_udf("text string, dropped long")
