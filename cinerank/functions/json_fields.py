@@ -58,6 +58,15 @@ def _typed(value: Column, kind: str) -> Column:
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` behind a step that the optimiser does not look through.
+
+    Without it Spark copies the parsing behind a column into every later condition and output that uses
+    the column, and parses each payload that many times.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def with_fields(df: DataFrame, parsed: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
     """``df`` plus one typed column per JSON field of the VARIANT column ``parsed``.
 

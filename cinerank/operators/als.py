@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.ordering import first_n
 from cinerank.lineage import written
+from cinerank.operators.pruned_search import pruned_top_n
 from cinerank.session import shared_root
 
 _MASK53 = (1 << 53) - 1
@@ -152,21 +153,22 @@ def select_users(ratings: DataFrame, n: int = 0) -> DataFrame:
     return first_n(users, [F.col("user_id")], n) if n and n > 0 else users
 
 
-def _typed_recs(nested: DataFrame) -> DataFrame:
-    recs = F.transform("recommendations", lambda r: F.struct(
-        r["film_id"].cast("bigint").alias("film_id"), r["rating"].cast("float").alias("rating")))
-    return nested.select(F.col("user_id").cast("bigint").alias("user_id"), recs.alias("recommendations"))
+def _nested_picks(users: DataFrame, model: ALSModel, n: int) -> DataFrame:
+    picks = pruned_top_n(users, item_factors(model), n, digits=7)
+    pick = F.struct("rank_pos", "film_id", F.col("score").cast("float").alias("rating"))
+    return picks.groupBy("user_id").agg(F.sort_array(F.collect_list(pick)).alias("picks")).select(
+        "user_id", F.transform("picks", lambda p: F.struct(p["film_id"].alias("film_id"), p["rating"].alias("rating")))
+        .alias("recommendations"))
 
 
 def recommend_all_users(model: ALSModel, n: int = 20) -> DataFrame:
     """``(user_id, recommendations)``: top ``n`` films by predicted rating for every user."""
-    return _typed_recs(model.recommendForAllUsers(n))
+    return _nested_picks(user_factors(model), model, n)
 
 
 def recommend_user_subset(model: ALSModel, users: DataFrame, n: int = 20) -> DataFrame:
     """The same for the users in ``users``; users without factors give no row."""
-    subset = users.select(F.col("user_id").cast("int").alias("user_id"))
-    return _typed_recs(model.recommendForUserSubset(subset, n))
+    return _nested_picks(user_factors(model).join(users.select("user_id"), "user_id", "left_semi"), model, n)
 
 
 def flatten_recommendations(nested: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.functions.json_fields import is_object, parse, with_fields
+from cinerank.functions.json_fields import computed_once, is_object, parse, with_fields
 from cinerank.functions.ordering import with_position
 
 EVENT_FIELDS = ["seq", "msg_key", "arrived_at", "user_id", "film_id", "rating", "ts",
@@ -42,7 +42,7 @@ def decode_messages(messages: DataFrame, keep_unparsed: bool = False) -> DataFra
     kept = [c for c in messages.columns if c in ("seq", "msg_key", "arrived_at", "payload", "topic_partition")]
     with_v = (messages.select(*kept, parse("payload").alias("_v"))
               .withColumn("parsed", is_object("payload", F.col("_v"))))
-    out = with_fields(with_v, "_v", EVENT_JSON).drop("_v")
+    out = computed_once(with_fields(with_v, "_v", EVENT_JSON).drop("_v"))
     return out if keep_unparsed else out.filter("parsed")
 
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinerank.operators import audience as A
 from cinerank.operators import catalog as C
+from cinerank.operators.context import rating_context as with_context
 from cinerank.operators.similarity import similar_by_audience
 from cinerank.plans.inputs import Inputs
+from cinerank.session import work_dir
+from cinerank.sources.views import ViewStore, stored_view
 
 
 def read_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -35,9 +39,9 @@ def movies_view(inputs: Inputs) -> DataFrame:
     return C.enrich_catalog(inputs.catalog, C.item_rating_stats(inputs.ratings))
 
 
-def enrich_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """The catalog view: every film with its year, rounded mean and count (zero when unrated)."""
-    return movies_view(Inputs(spark, root))
+def enrich_catalog(spark: SparkSession, root: str, store: ViewStore | None = None) -> DataFrame:
+    """Writes the ``movies`` view: every film with its year, rounded mean and count (zero when unrated)."""
+    return stored_view(movies_view(Inputs(spark, root)), "movies", store)
 
 
 def prior_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +65,9 @@ def popular_view(inputs: Inputs, m: int = 1000) -> DataFrame:
     return C.popular_items(weighted_view(inputs, m))
 
 
-def popular_items(spark: SparkSession, root: str, m: int = 1000) -> DataFrame:
-    """The popularity chart: the top 100 films by weighted rating, ranked from 1."""
-    return popular_view(Inputs(spark, root), m)
+def popular_items(spark: SparkSession, root: str, m: int = 1000, store: ViewStore | None = None) -> DataFrame:
+    """Writes the ``popular_movies`` view: the top 100 films by weighted rating, ranked from 1."""
+    return stored_view(popular_view(Inputs(spark, root), m), "popular_movies", store)
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +80,9 @@ def top_genres(spark: SparkSession, root: str) -> DataFrame:
     return C.top_genres(movies_view(Inputs(spark, root)))
 
 
-def user_history(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Each user's ``k`` best ratings of at least 4.0."""
-    return C.user_history(Inputs(spark, root).ratings, k=k)
+def user_history(spark: SparkSession, root: str, k: int = 10, store: ViewStore | None = None) -> DataFrame:
+    """Writes the ``user_history`` view: each user's ``k`` best ratings of at least 4.0."""
+    return stored_view(C.user_history(Inputs(spark, root).ratings, k=k), "user_history", store)
 
 
 def sample_ratings(spark: SparkSession, root: str, n: int = 300_000) -> DataFrame:
@@ -91,6 +95,28 @@ def rating_drift(spark: SparkSession, root: str) -> DataFrame:
     return C.rating_drift(Inputs(spark, root).rating_log)
 
 
+def popularity_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Rating volume and mean by genre, release decade and month, with all subtotals."""
+    inputs = Inputs(spark, root)
+    return A.popularity_cube(inputs.rating_log, inputs.catalog)
+
+
+def audience_reach(spark: SparkSession, root: str, months: int = 12, summary_dir: str | None = None) -> DataFrame:
+    """Distinct raters per genre in each month and in the ``months`` up to it.
+
+    Stores one summary per genre and month, a partition for each month, and answers from those alone.
+    """
+    inputs, target = Inputs(spark, root), summary_dir or work_dir(spark, "monthly-raters")
+    (A.monthly_raters(inputs.rating_log, inputs.catalog).withColumn("part", F.col("month").cast("string")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(target))
+    return A.audience_reach(spark.read.parquet(target).drop("part"), months)
+
+
+def rating_context(spark: SparkSession, root: str) -> DataFrame:
+    """Each rating with the number and mean of earlier ratings of its film and by its user."""
+    return with_context(Inputs(spark, root).rating_log)
+
+
 def similar_films(spark: SparkSession, root: str, top_n: int = 20, min_common: int = 5) -> DataFrame:
     """For each film, the catalog films whose audience overlaps most with its own."""
     inputs = Inputs(spark, root)

@@ -20,6 +20,7 @@ from cinerank.sources import speed_view as SV
 from cinerank.sources.topics import append_to_folder, last_seq, read_topic_stream
 from cinerank.sources.views import ViewStore
 from cinerank.streaming import consumer as CS
+from cinerank.streaming import redelivery as RD
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,18 @@ def validate_feed_messages(spark: SparkSession, root: str, quarantine_dir: str |
     return classified.select("seq", "status", "reason")
 
 
-def route_events(spark: SparkSession, root: str) -> DataFrame:
-    """Route of every parsed topic message: 'trending' or 'rating'."""
-    return E.route_events(_decoded(Inputs(spark, root)))
+def route_events(spark: SparkSession, root: str, counts_dir: str | None = None) -> DataFrame:
+    """Route of every parsed topic message: 'trending' or 'rating'.
+
+    The numbers of parsed and of malformed messages are written to ``counts_dir`` and logged.
+    """
+    target = counts_dir or work_dir(spark, "route-counts")
+    # Written, so that counting and routing share one decoding.
+    decoded = written(_decoded(Inputs(spark, root), keep_unparsed=True).select("seq", "parsed", "event_type", "source"), "routed")
+    decoded.groupBy("parsed").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(target)
+    malformed = spark.read.parquet(target).filter("NOT parsed").agg(F.sum("n")).first()[0] or 0
+    log.info("malformed topic messages: %d", malformed)
+    return E.route_events(decoded.filter("parsed"))
 
 
 def seen_items(spark: SparkSession, root: str) -> DataFrame:
@@ -227,6 +237,18 @@ def stream_trending(spark: SparkSession, root: str) -> DataFrame:
     return SV.current_lists(spark, paths.trending_view).select("rank_pos", "film_id", "title", "score")
 
 
+def deduplicate_topic(spark: SparkSession, root: str, out_dir: str | None = None, within: int = 600) -> DataFrame:
+    """Passes each topic message on once; equal ones that arrive up to ``within`` seconds later are dropped.
+
+    Goes on where an earlier run in ``out_dir`` stopped. The number of dropped messages is logged.
+    """
+    paths = RD.DedupPaths(out_dir or work_dir(spark, "deduplicated-topic"))
+    messages = read_topic_stream(spark, schemas.FEED_MESSAGES, folder=Inputs(spark, root).path("feed_messages"))
+    RD.start_dedup_stream(messages, paths, within).awaitTermination()
+    log.info("dropped %d redelivered messages", RD.dropped_count(spark, paths))
+    return RD.passed_messages(spark, paths, schemas.FEED_MESSAGES)
+
+
 def land_topic_ratings(spark: SparkSession, root: str, lake_dir: str | None = None,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Append the topic's new rating events to the rating log of the lake; return the appended rows.
@@ -240,7 +262,7 @@ def land_topic_ratings(spark: SparkSession, root: str, lake_dir: str | None = No
     if not store.exists(spark, "film_ratings"):
         store.write(inputs.rating_log, "film_ratings")
     events = E.rating_events(_decoded(inputs))
-    timed = F.coalesce(F.abs("ts") <= E.LAST_SECOND, F.lit(False))
+    timed = F.coalesce(F.col("ts").between(-E.LAST_SECOND, E.LAST_SECOND), F.lit(False))
     (events.filter(~timed).select("seq", "msg_key", "arrived_at", "payload")
      .write.mode("append").parquet(quarantine_dir or work_dir(spark, "untimed-ratings")))
     rows = events.filter(timed).select("user_id", "film_id", F.col("rating").cast("float").alias("rating"),

@@ -7,13 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank import schemas
+from cinerank.lineage import written
 from cinerank.operators import als
 from cinerank.operators import catalog as C
+from cinerank.operators.fold_in import fold_in_users
+from cinerank.operators.pruned_search import pruned_top_n
 from cinerank.operators.scoring import recommend_among_popular as score_among_popular
+from cinerank.plans.feed_jobs import land_topic_ratings
 from cinerank.plans.inputs import Inputs
 from cinerank.plans.model_run import ModelRun, holdout_errors, model_run
 from cinerank.session import default_parallelism, work_dir
-from cinerank.sources.views import ViewStore
+from cinerank.sources.views import ViewStore, stored_view
 
 # Parameters of the daily retrain.
 RANK, MAX_ITER, REG = 64, 10, 0.08
@@ -105,14 +110,29 @@ def approx_recommend_among_popular(spark: SparkSession, root: str, min_ratings:
                                screen="float32")
 
 
+def refresh_active_users(spark: SparkSession, root: str, top_n: int = 20, reg: float = REG,
+                         lake_dir: str | None = None) -> DataFrame:
+    """New recommendations for everyone with new ratings on the topic, without refitting the model.
+
+    The topic's new ratings are landed in the rating log of ``lake_dir``. Their users, known to the model or
+    not, get a vector from all their ratings; films keep the vectors they were trained with.
+    """
+    store = ViewStore(lake_dir or work_dir(spark, "lake"))
+    landed = land_topic_ratings(spark, root, lake_dir=store.root)
+    active = landed.select("user_id").distinct()
+    ratings = store.read(spark, "film_ratings", schemas.RATINGS).join(active, "user_id", "left_semi")
+    films = als.item_factors(_run(spark, root).model)
+    return pruned_top_n(written(fold_in_users(ratings, films, reg), "folded-in"), films, top_n)
+
+
 def batch_picks(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """The batch run's picks, one row per user and rank."""
     return als.flatten_recommendations(als.recommend_all_users(_run(spark, root).model, n))
 
 
-def flatten_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """The batch picks as one row per user and rank, score to 4 places."""
-    return batch_picks(spark, root)
+def flatten_recommendations(spark: SparkSession, root: str, store: ViewStore | None = None) -> DataFrame:
+    """Writes the ``user_recommendations`` view: a row per user and rank, score to 4 places."""
+    return stored_view(batch_picks(spark, root), "user_recommendations", store)
 
 
 def save_model(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
@@ -123,11 +143,13 @@ def save_model(spark: SparkSession, root: str, path: str | None = None) -> DataF
     return als.factors(als.save_model(model, path))
 
 
-def run_stats(spark: SparkSession, root: str, approximate_users: bool = False) -> DataFrame:
-    """The stats view: counts, hold-out errors and rank as strings."""
+def run_stats(spark: SparkSession, root: str, approximate_users: bool = False,
+              store: ViewStore | None = None) -> DataFrame:
+    """Writes the ``stats`` view: counts, hold-out errors and rank as strings."""
     inputs = Inputs(spark, root)
     rmse, mae = holdout_errors(_run(spark, root))
-    return C.run_stats(inputs.rating_log, inputs.catalog, rmse, mae, RANK, approximate_users)
+    stats = C.run_stats(inputs.rating_log, inputs.catalog, rmse, mae, RANK, approximate_users)
+    return stored_view(stats, "stats", store)
 
 
 def approx_run_stats(spark: SparkSession, root: str) -> DataFrame:

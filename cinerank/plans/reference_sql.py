@@ -401,6 +401,38 @@ FROM rating_events e WHERE ts IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM film_ratings r WHERE r.user_id = e.user_id AND r.film_id = e.film_id
     AND r.rating = e.rating::FLOAT AND epoch_us(r.rated_at) = e.ts * 1000000)"""
 
+RATING_CONTEXT_SQL = """SELECT user_id, film_id, rating, rated_at,
+  count(rating) OVER film AS film_num, avg(rating) OVER film AS film_avg,
+  count(rating) OVER person AS user_num, avg(rating) OVER person AS user_avg
+FROM film_ratings WHERE rating IS NOT NULL
+WINDOW film AS (PARTITION BY film_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+  person AS (PARTITION BY user_id ORDER BY rated_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+
+DEDUPLICATED_TOPIC_SQL = """SELECT seq, topic_partition, msg_key, payload, arrived_at FROM (
+  SELECT *, lag(arrived_at) OVER (PARTITION BY msg_key, payload ORDER BY arrived_at, seq) AS before FROM feed_messages)
+WHERE before IS NULL OR arrived_at - before > INTERVAL 10 MINUTES"""
+
+POPULARITY_CUBE_SQL = f"""WITH {_MOVIES}, {_FILM_GENRES},
+rated AS (
+  SELECT r.rating, date_trunc('month', r.rated_at)::DATE AS month, coalesce(m.year // 10 * 10, -1)::INTEGER AS decade, film_id
+  FROM film_ratings r JOIN movies m USING (film_id) WHERE r.rating IS NOT NULL),
+by_genre AS (SELECT coalesce(g.genre, '(no genres listed)') AS genre, r.* FROM rated r LEFT JOIN film_genres g USING (film_id))
+SELECT genre, decade, month, count(*) AS num_ratings, avg(rating) AS avg_rating
+FROM by_genre GROUP BY GROUPING SETS ((genre, decade, month), (genre, decade), (genre, month), (genre))
+UNION ALL
+SELECT NULL, decade, month, count(*), avg(rating) FROM rated GROUP BY CUBE (decade, month)"""
+
+CLOSEST_TITLES_SQL = f"""WITH {_CHANGES},
+page_keys AS (SELECT {_title_key('title', 'page')} AS page_key FROM kept WHERE title IS NOT NULL),
+pages AS (
+  SELECT page_key, count(*) AS num_changes FROM page_keys
+  WHERE page_key <> '' AND page_key NOT IN (SELECT title_key FROM title_index) GROUP BY page_key)
+SELECT page_key, num_changes, film_id, title, levenshtein(page_key, title_key)::INTEGER AS distance
+FROM pages JOIN title_index
+  ON levenshtein(page_key, title_key) <= greatest(length(page_key), length(title_key)) // 8
+  AND regexp_replace(page_key, '[^0-9]', '', 'g') = regexp_replace(title_key, '[^0-9]', '', 'g')
+QUALIFY row_number() OVER (PARTITION BY page_key ORDER BY distance, film_id) = 1"""
+
 STATEMENTS: dict[str, str] = {
     "read_ratings": RATING_LOG_SQL,
     "read_catalog": CATALOG_WITH_GENRE_LISTS_SQL,
@@ -452,4 +484,8 @@ STATEMENTS: dict[str, str] = {
     "rating_drift": RATING_DRIFT_SQL,
     "similar_films": SIMILAR_FILMS_SQL,
     "land_topic_ratings": LANDED_TOPIC_RATINGS_SQL,
+    "rating_context": RATING_CONTEXT_SQL,
+    "popularity_cube": POPULARITY_CUBE_SQL,
+    "closest_titles": CLOSEST_TITLES_SQL,
+    "deduplicate_topic": DEDUPLICATED_TOPIC_SQL,
 }

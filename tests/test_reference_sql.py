@@ -59,6 +59,10 @@ JOBS = {
     "rating_drift": catalog_jobs.rating_drift,
     "similar_films": catalog_jobs.similar_films,
     "land_topic_ratings": feed_jobs.land_topic_ratings,
+    "rating_context": catalog_jobs.rating_context,
+    "popularity_cube": catalog_jobs.popularity_cube,
+    "closest_titles": change_jobs.closest_titles,
+    "deduplicate_topic": feed_jobs.deduplicate_topic,
 }
 
 
