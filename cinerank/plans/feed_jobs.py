@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from cinerank import schemas
 from cinerank.functions.ordering import with_group_position
 from cinerank.lineage import written
+from cinerank.operators import edit_effect as EE
 from cinerank.operators import events as E
+from cinerank.operators import sittings as SI
 from cinerank.operators import taste as TS
 from cinerank.operators import trending as TR
 from cinerank.plans.change_jobs import emit_trending_events
@@ -20,6 +23,7 @@ from cinerank.sources import speed_view as SV
 from cinerank.sources.topics import append_to_folder, last_seq, read_topic_stream
 from cinerank.sources.views import ViewStore
 from cinerank.streaming import consumer as CS
+from cinerank.streaming import event_memory as EM
 from cinerank.streaming import redelivery as RD
 
 log = logging.getLogger(__name__)
@@ -198,10 +202,10 @@ def _consume(inputs: Inputs, topic: str, genres: bool = True, trending: bool = T
     return paths
 
 
-def consume_feed(spark: SparkSession, folder: str) -> CS.ConsumerPaths:
-    """Consume the whole topic as a stream; return where the speed view lies."""
+def consume_feed(spark: SparkSession, folder: str, genres: bool = True) -> CS.ConsumerPaths:
+    """Consume the whole topic as a stream, without ``genres`` for trending alone; return where the speed view lies."""
     inputs = Inputs(spark, folder)
-    return _consume(inputs, inputs.path("feed_messages"))
+    return _consume(inputs, inputs.path("feed_messages"), genres=genres)
 
 
 def speed_view_consumer(spark: SparkSession, root: str) -> DataFrame:
@@ -249,6 +253,31 @@ def deduplicate_topic(spark: SparkSession, root: str, out_dir: str | None = None
     return RD.passed_messages(spark, paths, schemas.FEED_MESSAGES)
 
 
+def _remembering(spark: SparkSession, root: str, out_dir: str, settle: EM.Settle) -> DataFrame:
+    """Drains the topic into the event memory in ``out_dir``; returns its results as of now."""
+    paths = EM.MemoryPaths(out_dir)
+    messages = read_topic_stream(spark, schemas.FEED_MESSAGES, folder=Inputs(spark, root).path("feed_messages"))
+    EM.start_event_memory(messages, paths, settle).awaitTermination()
+    return EM.current_results(spark, paths, settle)
+
+
+def rating_sessions(spark: SparkSession, root: str, out_dir: str | None = None, gap: int = SI.GAP_SEC) -> DataFrame:
+    """How much each user rates in one go: one row per run of ratings with pauses below ``gap`` seconds.
+
+    Goes on where an earlier run in ``out_dir`` stopped. Late events extend or join sessions.
+    """
+    return _remembering(spark, root, out_dir or work_dir(spark, "rating-sessions"), partial(SI.settle_sittings, gap=gap))
+
+
+def ratings_around_edits(spark: SparkSession, root: str, out_dir: str | None = None, within: int = EE.WITHIN_SEC) -> DataFrame:
+    """Per film whose page was edited, the ratings up to ``within`` seconds before and after the edits.
+
+    Goes on where an earlier run in ``out_dir`` stopped. Late events count like others.
+    """
+    counts = _remembering(spark, root, out_dir or work_dir(spark, "ratings-around-edits"), partial(EE.settle_edits, within=within))
+    return counts.groupBy("film_id").agg(*[F.sum(c).alias(c) for c in EE.COUNTS])
+
+
 def land_topic_ratings(spark: SparkSession, root: str, lake_dir: str | None = None,
                        quarantine_dir: str | None = None) -> DataFrame:
     """Append the topic's new rating events to the rating log of the lake; return the appended rows.

@@ -20,7 +20,7 @@ from cinerank.plans import feed_jobs as FJ
 from cinerank.plans import model_jobs as MJ
 from cinerank.plans.inputs import Inputs
 from cinerank.plans.model_run import holdout_errors, model_run
-from cinerank.sources.speed_view import read_speed_view
+from cinerank.sources.speed_view import current_lists, read_speed_view
 from cinerank.sources.views import ViewStore
 
 
@@ -129,3 +129,28 @@ def home_feed(spark: SparkSession, root: str) -> DataFrame:
     popular = Q.popular_page(CJ.popular_view(inputs), inputs.posters, 12)
     trending = Q.trending_page(FJ.trending_list(inputs), inputs.posters, 24)
     return Q.home_feed(_stats(inputs), popular, trending)
+
+
+def write_home_stores(spark: SparkSession, root: str, views: ViewStore, rmse: float, mae: float, m: int = 1000) -> str:
+    """Writes what :func:`stored_home_feed` reads; returns where the trending list lies.
+
+    ``rmse`` and ``mae`` are the errors of the model in use.
+    """
+    inputs = Inputs(spark, root)
+    views.write(CJ.movies_view(inputs), "movies")
+    views.write(CJ.popular_view(inputs, m), "popular_movies")
+    views.write(C.run_stats(inputs.rating_log, inputs.catalog, rmse, mae, MJ.RANK), "stats")
+    return FJ.consume_feed(spark, root, genres=False).trending_view
+
+
+def stored_home_feed(spark: SparkSession, views: ViewStore, trending_view: str, posters: DataFrame, keyword: str = "the") -> DataFrame:
+    """:func:`home_feed` and the films that a search for ``keyword`` finds, from what earlier runs stored.
+
+    Reads the views ``movies``, ``popular_movies`` and ``stats`` and the stored trending list alone, so
+    answers change when those are written.
+    """
+    home = Q.home_feed(views.read(spark, "stats"), Q.popular_page(views.read(spark, "popular_movies"), posters, 12),
+                       Q.trending_page(current_lists(spark, trending_view), posters, 24))
+    found = Q.search_items(views.read(spark, "movies"), posters, keyword).select(
+        F.lit("search").alias("section"), "rank_pos", "film_id", "title", F.col("avg_rating").cast("double").alias("value"), "poster_url")
+    return home.unionByName(found, allowMissingColumns=True)

@@ -1,9 +1,14 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinerank.operators import posters as P
 from cinerank.operators import serving as Q
 from cinerank.operators.catalog import STAT_METRICS
+from cinerank.plans import serving_jobs
+from cinerank.plans.inputs import Inputs
+from cinerank.sources.views import ViewStore
 
 
 def _posters(spark):
@@ -72,3 +77,17 @@ def test_poster_urls_final_reply_only(spark):
     df = spark.createDataFrame(rows, "response_id long, film_id long, tmdb_ref string, http_status int, body string")
     got = dict((r.film_id, r.poster_url) for r in P.poster_urls(df, "https://img/t/p/").collect())
     assert got == {7: "https://img/t/p/w342/p.jpg", 8: None, 9: None, 10: None, 11: None}
+
+
+def test_the_stored_home_page_equals_the_computed_one(spark, data_dir, scratch):
+    root, views = os.path.join(data_dir, "sf0.001"), ViewStore(f"{scratch}/views")
+    inputs = Inputs(spark, root)
+    trending = serving_jobs.write_home_stores(spark, root, views, rmse=0.7, mae=0.5, m=25)
+    got = {}
+    for r in serving_jobs.stored_home_feed(spark, views, trending, inputs.posters, "a").collect():
+        got.setdefault(r.section, set()).add((r.rank_pos, r.film_id, r.title, r.poster_url))
+        assert r.section != "stats" or r.metric_name != "rmse" or float(r.metric_value) == 0.7
+    pages = {"popular": serving_jobs.popular_page(spark, root, 12, 25), "trending": serving_jobs.trending_page(spark, root, 24),
+             "search": serving_jobs.search_items(spark, root, "a")}
+    assert len(got.pop("stats")) == 6
+    assert got == {name: {(r.rank_pos, r.film_id, r.title, r.poster_url) for r in page.collect()} for name, page in pages.items()}
