@@ -58,17 +58,17 @@ def safe_cuts(chunk: str, first: int, until: int, is_end: bool) -> list[int]:
 
 def _converted(df: DataFrame, column: str, result: str, kind: T.DataType,
                convert: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with ``column`` replaced by ``result``, converted a few rows at a time: ids and texts of
+    """``df`` with ``column`` replaced by ``result`` (also one already there), converted a few rows at a time: ids and texts of
     a whole Arrow batch would not fit next to each other in a small executor."""
-    schema = T.StructType([f for f in df.schema if f.name != column] + [T.StructField(result, kind)])
+    schema = T.StructType([f for f in df.schema if f.name not in (column, result)] + [T.StructField(result, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(column)
+            carried = [i for i, name in enumerate(batch.schema.names) if name not in (column, result)]
             for start in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(start, _SLICE_ROWS)
-                rest = [c for i, c in enumerate(part.columns) if i != at]
-                yield pa.RecordBatch.from_arrays([*rest, convert(part.column(at))], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*[part.column(i) for i in carried], convert(part.column(at))], names=schema.names)
     return df.mapInArrow(run, schema)
 
 

@@ -124,9 +124,10 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 3, id_col: s
     """
     prints = written(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                  fingerprint(F.col(text_col), shingle_words).alias("print")), "simhash")
-    # A fixed number of partitions: few bytes go in, but each print makes hundreds of variants.
+    # Distinct first, or all copies of a print would meet in one task. Then a fixed number of partitions:
+    # few bytes go in, but each print makes hundreds of variants.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs, crowded = _close_pairs(prints.select("print").repartition(parts, "print").distinct())
+    pairs, crowded = _close_pairs(prints.select("print").distinct().repartition(parts, "print"))
     roots = written(connected_components(pairs.unionByName(_star_links(crowded))), "simhash")
     rooted = written(prints.join(roots, F.col("print") == F.col("node"), "left")
                      .select("id", "text_hash", "print", F.coalesce("root", "print").alias("root")), "simhash")

@@ -55,3 +55,9 @@ def test_no_documents(spark, no_docs, scratch):
     assert bpe.encode(no_docs, RANKS).count() == 0
     token_files.write_tokens(no_docs, f"{scratch}/none", VOCABULARY)
     assert token_files.read_tokens(spark, f"{scratch}/none").count() == 0
+
+
+def test_a_column_named_like_the_result_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "some text", "old")], "doc_id long, text string, decoded string")
+    got = bpe.decode(bpe.encode(docs, RANKS), RANKS)
+    assert got.columns == ["doc_id", "decoded"] and bytes(got.first().decoded) == b"some text"
