@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.lineage import written
 from cinerank.llm import bpe, exact_dedup, mixing, simhash, site_quality
 from cinerank.llm.jobs import tokenizer_file
+from cinerank.llm.storage import ship_code
 from cinerank.llm.text import use_small_batches
 
 
@@ -57,6 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the ``documents`` of ``sf_dir``."""
+    ship_code(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name.replace(" ", "-"))
