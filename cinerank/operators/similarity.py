@@ -1,9 +1,9 @@
-"""Films with a shared audience, from block-wise products of the user-by-film matrix of likes.
+"""Films with a shared audience, counted from lists of what each user likes.
 
-How many users like both of two films is an entry of the matrix of likes multiplied by its own
-transpose. Users and films are hashed into blocks, each task multiplies one block of users for one
-pair of film blocks, and the counts are summed over the user blocks. A user with very many likes is
-thereby shared out among tasks, and no pair of films is emitted more than once per block of users.
+Of two films, the users who like both are found by going through the fans of one and counting what else
+they like. Films are dealt into parts, and each task counts one part's films against another's: it gets,
+per user, the liked films of both parts. So a like is sent twice for each part, never once for each pair
+of films, and a task returns only the best partners of each film, never all that have a common user.
 """
 
 from __future__ import annotations
@@ -11,73 +11,108 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinerank.functions.ordering import with_position
 from cinerank.functions.shipping import ship_package
 from cinerank.lineage import written
+from cinerank.session import default_parallelism
 
 LIKED = 3.5
-_CHUNK = 1024
+# Likes in one part; a task holds those of two parts.
+_PART_LIKES = 16_000_000
+_FOUND = "film int, other int, common_users bigint, similarity double"
 
 
-def _common_users(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """How many users like both films, once for each pair of a film of ``left`` and one of ``right``."""
-    a, a_at = np.unique(left["film_id"].to_numpy(np.int64), return_inverse=True)
-    b, b_at = np.unique(right["film_id"].to_numpy(np.int64), return_inverse=True)
-    users = np.intersect1d(left["user_id"], right["user_id"])
-    counts = np.zeros((len(a), len(b)), np.float32)
+def likes_by_parts(likes: DataFrame, parts: int) -> DataFrame:
+    """``(x, y, mine, others)``: per user and two parts with films they like, those films.
+
+    ``likes`` has ``(user_id, number)``, each once. Film ``number`` is in part ``number % parts``, and listed
+    there as ``number // parts``.
+    """
+    lists = likes.groupBy("user_id", (F.col("number") % parts).cast("int").alias("part")).agg(
+        F.collect_list(F.floor(F.col("number") / parts).cast("int")).alias("films"))
+    return (lists.select("user_id", F.col("part").alias("x"), F.col("films").alias("mine"))
+            .join(lists.select("user_id", F.col("part").alias("y"), F.col("films").alias("others")), "user_id").drop("user_id"))
+
+
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All items of a column of lists, and where each list starts and the last one ends."""
+    chunks = [chunk for chunk in lists.chunks if len(chunk)]
+    sizes = np.concatenate([np.diff(chunk.offsets.to_numpy()) for chunk in chunks])
+    return np.concatenate([chunk.flatten().to_numpy() for chunk in chunks]), np.concatenate([[0], np.cumsum(sizes)])
 
-    def likes(at: np.ndarray, of: pd.Series, some: np.ndarray, width: int) -> np.ndarray:
-        row = np.searchsorted(some, of.to_numpy())
-        found = (row < len(some)) & (some[np.minimum(row, len(some) - 1)] == of.to_numpy())
-        matrix = np.zeros((len(some), width), np.float32)
-        matrix[row[found], at[found]] = 1
-        return matrix
 
-    for start in range(0, len(users), _CHUNK):
-        some = users[start:start + _CHUNK]
-        counts += likes(a_at, left["user_id"], some, len(a)).T @ likes(b_at, right["user_id"], some, len(b))
-    i, j = np.nonzero(counts)
-    pairs = pd.DataFrame({"a": a[i], "b": b[j], "n": counts[i, j].astype(np.int64)})
-    # A block that meets itself has each pair in both orders.
-    return pairs[pairs["a"] < pairs["b"]] if key[1] == key[2] else pairs
+def _best(common: np.ndarray, fans: int, others_fans: np.ndarray, top_n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which partners can be among the ``top_n``, and all similarities. Partners come by falling number of
+    fans, then film id, so of those with equal fans and similarity the first ``top_n`` are enough."""
+    similarity = common / (fans + others_fans - common)
+    if len(similarity) <= top_n:
+        return np.arange(len(similarity)), similarity
+    bar = np.partition(similarity, -top_n)[-top_n]
+    tied = np.flatnonzero(similarity == bar)
+    same_fans = np.searchsorted(-others_fans[tied], -others_fans[tied])
+    return np.concatenate([np.flatnonzero(similarity > bar), tied[np.arange(len(tied)) - same_fans < top_n]]), similarity
 
 
 def similar_by_audience(ratings: DataFrame, catalog: DataFrame, top_n: int = 20, min_common: int = 5,
-                        user_block: int = 16384, film_block: int = 2048) -> DataFrame:
+                        user_block: int = 16384, film_block: int = 1 << 20) -> DataFrame:
     """``(film_id, rank_pos, similar_id, title, similarity, common_users)``: each film's ``top_n``.
 
     A user likes a film when any of their ratings of it is at least 3.5. ``similarity`` is the number of
     users who like both films over the number who like either; pairs with fewer than ``min_common`` common
     users are left out. Only catalog films take part. Ties go to the smaller film id.
+
+    A part holds at most ``film_block`` films, and a task looks up the likes of ``user_block`` fans at a time.
     """
     ship_package()
+    spark = ratings.sparkSession
     likes = written(ratings.filter((F.col("rating") >= LIKED) & F.col("user_id").isNotNull())
                     .join(catalog.select("film_id"), "film_id", "left_semi").select("user_id", "film_id").distinct(), "likes")
-    fans = written(likes.groupBy("film_id").agg(F.count(F.lit(1)).alias("fans")).filter(F.col("fans") >= min_common), "fans")
-    n_users, n_films = likes.select(F.count_distinct("user_id")).first()[0], fans.count()
-    ub, fb = max(1, math.ceil(n_users / user_block)), max(1, math.ceil(n_films / film_block))
-    blocked = (likes.join(fans, "film_id", "left_semi")
-               .withColumns({"ub": F.pmod(F.xxhash64("user_id"), F.lit(ub)), "fb": F.pmod(F.xxhash64("film_id"), F.lit(fb))}))
-    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(fb - 1).cast("bigint")))
-    left = blocked.select("user_id", "film_id", "ub", F.col("fb").alias("x"), others.alias("y")).filter("x <= y")
-    # New names for the same columns, so that the two sides can be told apart.
-    right = blocked.select(*[F.col(c).alias(c) for c in ("user_id", "film_id", "ub")], F.col("fb").alias("y"),
-                           others.alias("x")).filter("x <= y")
-    met = (left.groupBy("ub", "x", "y").cogroup(right.groupBy("ub", "x", "y"))
-           .applyInPandas(_common_users, "a bigint, b bigint, n bigint"))
-    common = (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-              .agg(F.sum("n").alias("common_users")).filter(F.col("common_users") >= min_common))
-    either = F.col("fans_a") + F.col("fans_b") - F.col("common_users")
-    pairs = (common.join(fans.select(F.col("film_id").alias("a"), F.col("fans").alias("fans_a")), "a")
-             .join(fans.select(F.col("film_id").alias("b"), F.col("fans").alias("fans_b")), "b")
-             .select("a", "b", "common_users", (F.col("common_users") / either).alias("similarity")))
-    both = pairs.select(F.inline(F.array(F.struct(F.col("a").alias("film_id"), F.col("b").alias("similar_id")),
-                                         F.struct(F.col("b").alias("film_id"), F.col("a").alias("similar_id")))),
-                        "similarity", "common_users")
-    best = Window.partitionBy("film_id").orderBy(F.col("similarity").desc(), "similar_id")
-    return (both.withColumn("rank_pos", F.row_number().over(best)).filter(F.col("rank_pos") <= top_n)
+    counted = likes.groupBy("film_id").agg(F.count(F.lit(1)).alias("fans")).filter(F.col("fans") >= min_common)
+    films = written(with_position(counted, [F.col("fans").desc(), F.col("film_id")], "place")
+                    .select("film_id", "fans", (F.col("place") - 1).cast("int").alias("number")), "fans")
+    # Films are numbered by falling number of fans, so a row per distinct number of fans tells those of all.
+    steps = films.groupBy("fans").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("fans").desc()).collect()
+    fans_of, films_with = [np.array([row[c] for row in steps], np.int64) for c in ("fans", "n")]
+    parts = max(math.ceil(math.sqrt(3 * default_parallelism(spark))), math.ceil(films_with.sum() / film_block),
+                math.ceil((fans_of * films_with).sum() / _PART_LIKES))
+
+    def partners(key: tuple, cell: pa.Table) -> pa.Table:
+        x, y = key[0].as_py(), key[1].as_py()
+        fans = np.repeat(fans_of, films_with)
+        (mine, mine_at), (others, at) = _flat(cell["mine"]), _flat(cell["others"])
+        width = len(fans[y::parts])
+        order = np.argsort(mine, kind="stable")
+        users = np.repeat(np.arange(len(cell), dtype=np.int32), np.diff(mine_at))[order]
+        liked, first = np.unique(mine[order], return_index=True)
+        found = [(np.zeros(0, np.int32),) * 2 + (np.zeros(0, np.int64), np.zeros(0))]
+        for film, start, end in zip(liked.tolist(), first.tolist(), [*first[1:].tolist(), len(users)]):
+            number, common = film * parts + x, None
+            for block in range(start, end, user_block):
+                some = users[block:min(block + user_block, end)]
+                sizes = at[some + 1] - at[some]
+                ends = np.cumsum(sizes)
+                seen = others[np.arange(ends[-1]) + np.repeat(at[some] - ends + sizes, sizes)]
+                if end - start <= user_block and len(seen) < width // 8:
+                    partner, common = np.unique(seen, return_counts=True)
+                else:
+                    counts = np.bincount(seen, minlength=width)
+                    common, partner = counts if common is None else common + counts, np.arange(width)
+            partner = partner * parts + y
+            kept = (common >= min_common) & (partner != number)
+            partner, common = partner[kept], common[kept]
+            best, similarity = _best(common, fans[number], fans[partner], top_n)
+            found.append((np.full(len(best), number, np.int32), partner[best].astype(np.int32), common[best], similarity[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["film", "other", "common_users", "similarity"])
+
+    cells = likes_by_parts(likes.join(films, "film_id").select("user_id", "number"), parts)
+    found = cells.groupBy("x", "y").applyInArrow(partners, _FOUND)
+    named = found.join(films.select(F.col("number").alias("other"), F.col("film_id").alias("similar_id")), "other")
+    best = Window.partitionBy("film").orderBy(F.col("similarity").desc(), "similar_id")
+    return (named.withColumn("rank_pos", F.row_number().over(best)).filter(F.col("rank_pos") <= top_n)
+            .join(films.select(F.col("number").alias("film"), "film_id"), "film")
             .join(catalog.select(F.col("film_id").alias("similar_id"), "title"), "similar_id")
             .select("film_id", "rank_pos", "similar_id", "title", "similarity", "common_users"))

@@ -68,3 +68,19 @@ def test_shared_audience_by_hand(spark):
     got = similarity.similar_by_audience(fx.ratings(spark), fx.catalog(spark), min_common=1).collect()
     assert [(r.film_id, r.rank_pos, r.similar_id, r.similarity, r.common_users) for r in sorted(got)] == [
         (1, 1, 2, 0.5, 1), (1, 2, 3, 0.5, 1), (2, 1, 1, 0.5, 1), (3, 1, 1, 0.5, 1)]
+
+
+def test_shared_audience_sends_a_like_twice_per_part(spark):
+    likes = [(user, number) for user in range(30) for number in range(40) if (user * number) % 3 != 1]
+    cells = similarity.likes_by_parts(spark.createDataFrame(likes, "user_id long, number int"), 4).collect()
+    assert sum(len(c.mine) + len(c.others) for c in cells) == 2 * 4 * len(likes)
+
+
+def test_shared_audience_ranks_equally_similar_films_by_id(spark):
+    # Ten films with the same fans, and ten with one fan more, are all alike within their ten.
+    fans = {film: range(6 + film % 2) for film in range(20)}
+    ratings = spark.createDataFrame([(u, f, 5.0) for f, users in fans.items() for u in users], "user_id long, film_id long, rating double")
+    catalog = spark.createDataFrame([(f, str(f)) for f in fans], "film_id long, title string")
+    got = {(r.film_id, r.rank_pos): r.similar_id for r in similarity.similar_by_audience(ratings, catalog, top_n=3, user_block=4, film_block=6).collect()}
+    for film in fans:
+        assert [got[film, rank] for rank in (1, 2, 3)] == [f for f in fans if f % 2 == film % 2 and f != film][:3]
