@@ -41,6 +41,13 @@ def test_pruned_search_equals_brute_force_and_scores_less(spark, signed):
     assert share < 0.7
 
 
+def test_pruned_search_sends_a_user_once_per_part_of_films(spark):
+    plan = spark.createDataFrame([(1, [1.0], 0.5, list(range(1, 40))), (2, [1.0], 0.5, [3]), (3, [1.0], 0.5, [])],
+                                 "user_id long, features array<float>, bar double, blocks array<int>")
+    sent = pruned_search.part_visits(plan, 2, 3).collect()
+    assert sorted((r.user_id, r.f) for r in sent) == [(1, 0), (1, 1), (1, 2), (2, 0), (3, 0)]
+
+
 def test_pruned_search_on_few_films_and_none(spark):
     u, f = _vectors(spark, np.eye(3), "user_id"), _vectors(spark, np.eye(3) * 2, "film_id")
     assert pruned_search.pruned_top_n(u, f, top_n=20).count() == 9
