@@ -64,14 +64,14 @@ def encoded_documents(spark: SparkSession, folder: str, ranks_path: str | None =
     return bpe.decode(encoded, path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and place in it, for 16 shards of near equal bytes."""
-    text = F.coalesce("text", F.lit(""))
-    docs = _table(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shard_by_size(docs, SHARDS, "size").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+def document_shards(spark: SparkSession, folder: str, shards_dir: str | None = None) -> DataFrame:
+    """Writes all documents as 16 shards of near equal bytes and returns where reading them back finds each."""
+    target, text = shards_dir or work_dir(spark, "shards"), F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").withColumn("size", (F.octet_length(text) + 1).cast("long"))
+    sharding.write_shards(docs, target, SHARDS, "size")
+    return sharding.read_shards(spark, target, docs.schema).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def site_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

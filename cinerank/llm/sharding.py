@@ -11,11 +11,12 @@ from __future__ import annotations
 from bisect import bisect_right
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cinerank.functions.ordering import with_group_position
 from cinerank.lineage import written
+from cinerank.session import work_dir
 
 PROBES = 120
 # A place in the order is one integer: the key, then a hash that parts rows with equal keys.
@@ -87,10 +88,35 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, key_col: str, tole
     return rows.withColumn("shard", _count_at_or_below(splitters, "__key", "__tie"))
 
 
+def write_shards(rows: DataFrame, folder: str, shards: int, size_col: str, key_col: str = "doc_id",
+                 tolerance: float = 0.002) -> None:
+    """Writes whole ``rows`` to ``folder``, a subfolder per shard of :func:`assign_shards`.
+
+    Rows move once, in the order of shards and keys. A shard may take several files.
+    """
+    placed = assign_shards(rows.drop("slot"), shards, F.col(size_col), key_col, tolerance)
+    at = F.monotonically_increasing_id()
+    (placed.sort("shard", "__key", "__tie").drop("__key", "__tie")
+     .withColumns({"__file": F.shiftright(at, 33), "__at": at.bitwiseAND(F.lit((1 << 33) - 1))})
+     .write.partitionBy("shard").parquet(folder))
+
+
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows that :func:`write_shards` wrote, of the given ``schema``, plus ``shard`` and ``slot``, the
+    row's place in its shard (from 0)."""
+    columns = [field for field in schema.fields if field.name not in ("shard", "slot")]
+    stored = spark.read.schema(T.StructType(columns).add("__file", T.LongType()).add("__at", T.LongType()).add("shard", T.IntegerType())).parquet(folder)
+    before = Window.partitionBy("shard").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    # A row per written file, so this window and the broadcast are small whatever the files hold.
+    files = (stored.groupBy("shard", "__file").agg(F.count(F.lit(1)).alias("n"), F.min("__at").alias("first"))
+             .select("shard", "__file", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return stored.join(F.broadcast(files), ["shard", "__file"]).select(
+        *[F.col(f"`{field.name}`") for field in columns], "shard", (F.col("__at") + F.col("shift")).alias("slot"))
+
+
 def shard_by_size(rows: DataFrame, shards: int, size_col: str, key_col: str = "doc_id",
                   tolerance: float = 0.002) -> DataFrame:
-    """``rows`` plus ``shard`` as in :func:`assign_shards` and ``slot``, the row's place in its shard
-    (from 0); rows move once, in the order of shards and keys."""
-    placed = assign_shards(rows.drop("slot"), shards, F.col(size_col), key_col, tolerance)
-    numbered = with_group_position(placed, ["shard"], [F.col("__key"), F.col("__tie")], "slot")
-    return numbered.withColumn("slot", F.col("slot") - 1).drop("__key", "__tie")
+    """``rows`` plus ``shard`` and ``slot``, written to a new folder by :func:`write_shards` and read back."""
+    folder = work_dir(rows.sparkSession, "shards")
+    write_shards(rows, folder, shards, size_col, key_col, tolerance)
+    return read_shards(rows.sparkSession, folder, rows.schema)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpora
-from cinerank.llm import mixing, quality_rules, sharding, site_quality
+from cinerank.llm import jobs, mixing, quality_rules, sharding, site_quality
 
 
 def _plain_counts(text):
@@ -133,3 +133,15 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, docs, no_docs):
     assert len(few) == 3 and all(0 <= r.shard < 16 for r in few)
     assert sharding.shard_by_size(no_docs.withColumn("size", F.lit(1)), 16, "size").count() == 0
     assert math.isfinite(ideal)
+
+
+def test_documents_are_written_whole_to_their_shards(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    found = jobs.document_shards(spark, scratch, f"{scratch}/shards").collect()
+    stored = spark.read.parquet(f"{scratch}/shards")
+    assert stored.select(docs.columns).exceptAll(docs).count() == 0 and stored.count() == docs.count() == len(found)
+    written = stored.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).collect()
+    sizes = Counter()
+    for r in found:
+        sizes[r.shard] += r.size
+    assert sizes == dict(map(tuple, written)) and len({(r.shard, r.slot) for r in found}) == len(found)
