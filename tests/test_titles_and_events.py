@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,25 @@ def test_only_a_single_json_object_parses(spark):
     assert sorted(good) == [0, 1]
     repeated = spark.createDataFrame([('{"a":1,"a":2}',)], "t string")
     assert repeated.filter(is_object("t", parse("t"))).count() == 1
+
+
+def test_genre_picks_are_ranked_within_the_users_row(spark):
+    lists = {"a": range(0, 30, 2), "b": range(0, 30, 3), "c": range(5, 25), "d": [1]}
+    tops = {1: [("a", 2.0), ("b", 1.0), ("c", 1.0)], 2: [("c", 3.0), ("d", 0.5)], 3: [("none", 1.0)]}
+    seen = {(1, 0), (1, 12), (2, 5)}
+    top = spark.createDataFrame([(u, i + 1, g, w) for u, ranks in tops.items() for i, (g, w) in enumerate(ranks)],
+                                "user_id long, genre_rank int, genre string, weight double")
+    index = spark.createDataFrame([(g, f) for g, films in lists.items() for f in films], "genre string, film_id long")
+    catalog = spark.createDataFrame([(f, f"film {f}") for f in range(30)], "film_id long, title string")
+    picks = TS.genre_recommendations(top, index, spark.createDataFrame(list(seen), "user_id long, film_id long"), catalog, 12)
+    want = set()
+    for user, ranks in tops.items():
+        scored = []
+        for film in range(30):
+            listed = [(i, w) for i, (g, w) in enumerate(ranks) if film in lists.get(g, []) and (user, film) not in seen]
+            if listed:
+                scored.append((-sum(w for _, w in listed), listed[0][0], film))
+        want |= {(user, rank + 1, film, f"film {film}", -score) for rank, (score, _, film) in enumerate(sorted(scored)[:12])}
+    assert {tuple(r) for r in picks.collect()} == want
+    # A row per user and candidate would have to be grouped by both.
+    assert not re.search(r"Aggregate \[user_id#\d+L?, film_id", picks._jdf.queryExecution().optimizedPlan().toString())
