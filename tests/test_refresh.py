@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinerank import schemas
 from cinerank.operators import events as E
-from cinerank.operators import fold_in, pruned_search
+from cinerank.operators import context, fold_in, pruned_search
 from cinerank.operators import matching as M
 from cinerank.plans import catalog_jobs, feed_jobs, model_jobs
 from cinerank.plans.inputs import Inputs
@@ -146,3 +146,18 @@ def test_a_timestamp_at_the_edge_of_its_type_is_set_aside(spark, scratch, data_d
     spark.createDataFrame([], schemas.RATINGS).write.parquet(f"{scratch}/tables/film_ratings.parquet")
     assert feed_jobs.land_topic_ratings(spark, f"{scratch}/tables", quarantine_dir=f"{scratch}/untimed").count() == 0
     assert spark.read.parquet(f"{scratch}/untimed").count() == 1
+
+
+def test_rating_context_moves_rows_once_per_key_and_spreads_heavy_keys(spark):
+    start = dt.datetime(2026, 1, 1)
+    log = spark.createDataFrame([(i % 7, i % 3 if i % 11 else None, (i % 9) / 2 + 0.5, start + dt.timedelta(hours=i * 5 % 190)) for i in range(300)],
+                                "user_id long, film_id long, rating float, rated_at timestamp")
+    whole, spread = context.rating_context(log), context.rating_context(log, heavy=42)
+    assert whole.count() == 300 and whole.exceptAll(spread).count() == 0 and spread.filter("film_num > 42").count() > 0
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        assert "SortMergeJoin" not in context.rating_context(log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
