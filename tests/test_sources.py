@@ -141,3 +141,19 @@ def test_csv_keeps_tag_times_and_the_order_of_links(spark, scratch):
     assert tag.tagged_at is not None and tag.tag == "dark"
     links = {r.film_id: r.tmdb_ref for r in tables.read_links(spark, os.path.join(scratch, "links.csv"), "csv").collect()}
     assert links == {1: "200", 2: "300"}
+
+
+def test_lists_are_computed_once_when_written(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def ranked(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lists = spark.createDataFrame([("a", 1, 7), ("a", 2, 8), ("b", 1, 7)], "view_key string, rank_pos int, film_id long")
+    keys = spark.createDataFrame([("a",), ("b",), ("c",)], "view_key string")
+    SV.write_lists(lists.mapInPandas(ranked, lists.schema), keys, f"{scratch}/view", 0)
+    assert computed.value == 3
+    stored = SV.read_all(spark, f"{scratch}/view").select("view_key", "rank_pos", "film_id").collect()
+    assert {tuple(r) for r in stored} == {("a", 1, 7), ("a", 2, 8), ("b", 1, 7), ("c", 0, None)}
