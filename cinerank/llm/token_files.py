@@ -36,74 +36,80 @@ class WordEncoder:
 
     The tokenizer splits before every single space that a visible character follows, around a single
     line feed and between letters and punctuation, and merges never cross a split. So a text's ids are
-    those of its space-separated words in turn, and a new word is put together from parts that mostly
-    are known. Texts with other spaces are encoded whole. Up to ``max_words`` words and ``max_parts``
-    parts are remembered.
+    those of its space-separated words in turn, and a new word with punctuation or line feeds is put
+    together from parts that mostly are known. Texts with other spaces are encoded whole. Up to about
+    ``max_words`` words and parts are remembered, under the text that follows a space. Parts that follow
+    none are remembered behind a line feed, which no word starts with.
     """
 
     # A space before white space or the end belongs to a longer run, which is not split like that.
     _OTHER_SPACE = re.compile(r" (?:\s|$)")
     # Words whose lines can be encoded one by one.
-    _LINES = re.compile(r" ?\S+(?:\n\S+)*")
+    _LINES = re.compile(r"\S+(?:\n\S+)*")
+    # Punctuation that is split from the letters before it. An apostrophe may stay with letters after it.
+    _MARKS = ".,;:!?*#$%&|<>"
 
-    def __init__(self, path: str, max_words: int = 500_000, max_parts: int = 1_600_000):
+    def __init__(self, path: str, max_words: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.line_feed = self._encode("\n")
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-        self.max_words, self.max_parts = max_words, max_parts
+        self.words: dict[str, bytes] = {"\n": self.line_feed.tobytes()}
+        self.max_words = max_words
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
-    @staticmethod
-    def _split(line: str) -> tuple[str, ...]:
-        """Letters and the full stops or commas after them, where a line consists of those."""
-        letters = line.rstrip(".,")
-        return (letters, line[len(letters):]) if letters != line and letters.lstrip(" ").isalpha() else (line,)
+    def _split(self, word: str) -> list[str]:
+        """The parts of a word as they are remembered: lines, and the marks behind a line's letters."""
+        parts = []
+        for number, line in enumerate(word.split("\n")):
+            if number:
+                parts.append("\n")
+                line = f"\n{line}"
+            letters = line.rstrip(self._MARKS)
+            if letters != line and letters.lstrip("\n").isalpha():
+                parts += [letters, f"\n{line[len(letters):]}"]
+            else:
+                parts.append(line)
+        return parts
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Remembers ``words``, which follow a space. New parts are encoded in one go, between line feeds."""
-        if len(self.words) + len(words) > self.max_words:
-            self.words.clear()
-        split = {}
+        known, split, new = self.words, {}, set()
         for word in words:
-            if self._LINES.fullmatch(word):
-                split[word] = [self._split(line) for line in f" {word}".split("\n")]
+            if word.isalpha():
+                new.add(word)
+            elif self._LINES.fullmatch(word):
+                split[word] = parts = self._split(word)
+                new.update(parts)
             else:
-                self.words[word] = self._encode(" " + word).tobytes()
-        new = list({part for lines in split.values() for line in lines for part in line if part not in self.parts})
+                known[word] = self._encode(f" {word}").tobytes()
+        new = new.difference(known)
         if new:
-            if len(self.parts) + len(new) > self.max_parts:
-                self.parts.clear()
-                new = list({part for lines in split.values() for line in lines for part in line})
-            ids = self._encode("\n".join(new))
-            ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids)).tolist()
-            data, width, start = ids.tobytes(), self.dtype.itemsize, 0
-            for part, end in zip(new, ends, strict=True):
-                self.parts[part] = data[start * width:end * width]
-                start = end + 1
-        line_feed, parts = self.line_feed.tobytes(), self.parts
-        for word, lines in split.items():
-            self.words[word] = line_feed.join([b"".join([parts[part] for part in line]) for line in lines])
+            ids = self._encode("\n".join([part[1:] if part[0] == "\n" else f" {part}" for part in new]))
+            ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids)) * self.dtype.itemsize
+            data, start = ids.tobytes(), 0
+            for part, end in zip(new, ends.tolist(), strict=True):
+                known[part] = data[start:end]
+                start = end + self.dtype.itemsize
+        for word, parts in split.items():
+            if len(parts) > 1:
+                known[word] = b"".join([known[part] for part in parts])
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as they stand in a token file."""
         if self._OTHER_SPACE.search(text):
             return self._encode(text).tobytes()
         first, *words = text.split(" ")
-        try:
-            rest = b"".join([self.words[w] for w in words])
-        except KeyError:
-            known = self.words
-            new = [w for w in dict.fromkeys(words) if w not in known]
-            if len(known) + len(new) > self.max_words:
-                new = list(dict.fromkeys(words))
+        new = set(words).difference(self.words)
+        if new:
+            if len(self.words) + len(new) > self.max_words:
+                self.words = {"\n": self.line_feed.tobytes()}
+                new = set(words)
             self._learn(new)
-            rest = b"".join([self.words[w] for w in words])
-        return (self._encode(first).tobytes() if first else b"") + rest
+        start = self.words.get(f"\n{first}") if first else b""
+        return (self._encode(first).tobytes() if start is None else start) + b"".join(map(self.words.__getitem__, words))
 
 
 @lru_cache(maxsize=2)

@@ -51,6 +51,23 @@ def test_word_encoder_equals_the_tokenizer_on_odd_spaces():
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_word_encoder_splits_marks_like_the_tokenizer():
+    encoder, plain = token_files.WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    plain.encode_special_tokens = True
+    # Made-up words with marks and line feeds in odd places.
+    for text in ["so what?!", "so 'tis'll, they're.'s", "so ok***\nno$$$,\n...\n.x", "so ...\nno", "\nso \u00e9t\u00e9;: x2% a_b<|>", "so.\nno so\n\nno", "so?'s 's?"]:
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    encoder = token_files.WordEncoder(VOCABULARY)
+    want = encoder.encode("One two! three")
+    encoder.encode("four two\nOne three ***\nfour!")
+    monkeypatch.setattr(encoder, "_encode", lambda text: pytest.fail(f"encoded {text!r} again"))
+    assert encoder.encode("One two! three") == want
+    encoder.encode("four three!\nOne two")
+
+
 def test_no_documents(spark, no_docs, scratch):
     assert bpe.encode(no_docs, RANKS).count() == 0
     token_files.write_tokens(no_docs, f"{scratch}/none", VOCABULARY)
