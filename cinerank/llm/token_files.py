@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,6 +30,10 @@ from cinerank.llm.storage import make_folder, move, open_store, spread_files
 NO_ID = np.iinfo(np.int64).min
 PARTS = ("bin", "offsets", "docs")
 _BATCH_IDS = 2 << 20
+# Characters of the texts whose words are looked up together, and new words encoded in one go.
+_RUN_CHARS, _NEW_WORDS = 4 << 20, 10_000
+# Longer beginnings of texts are not remembered: a text may be a single word.
+_FIRST_CHARS = 64
 
 
 class WordEncoder:
@@ -39,7 +44,7 @@ class WordEncoder:
     those of its space-separated words in turn, and a new word with punctuation or line feeds is put
     together from parts that mostly are known. Texts with other spaces are encoded whole. Up to about
     ``max_words`` words and parts are remembered, under the text that follows a space. Parts that follow
-    none are remembered behind a line feed, which no word starts with.
+    none, such as a text's first word, are remembered behind a line feed, which no word starts with.
     """
 
     # A space before white space or the end belongs to a longer run, which is not split like that.
@@ -72,25 +77,26 @@ class WordEncoder:
                 parts += [letters, f"\n{line[len(letters):]}"]
             else:
                 parts.append(line)
-        return parts
+        return parts[2:] if word[0] == "\n" else parts
 
     def _learn(self, words: set[str]) -> None:
-        """Remembers ``words``, which follow a space. New parts are encoded in one go, between line feeds."""
+        """Remembers ``words``. New parts are encoded many in one go, between line feeds."""
         known, split, new = self.words, {}, set()
         for word in words:
             if word.isalpha():
                 new.add(word)
-            elif self._LINES.fullmatch(word):
+            elif self._LINES.fullmatch(word.removeprefix("\n")):
                 split[word] = parts = self._split(word)
                 new.update(parts)
             else:
-                known[word] = self._encode(f" {word}").tobytes()
-        new = new.difference(known)
-        if new:
-            ids = self._encode("\n".join([part[1:] if part[0] == "\n" else f" {part}" for part in new]))
+                known[word] = self._encode(word[1:] if word[0] == "\n" else f" {word}").tobytes()
+        unknown = list(new.difference(known))
+        for first in range(0, len(unknown), _NEW_WORDS):
+            some = unknown[first:first + _NEW_WORDS]
+            ids = self._encode("\n".join([part[1:] if part[0] == "\n" else f" {part}" for part in some]))
             ends = np.append(np.flatnonzero(ids == self.line_feed[0]), len(ids)) * self.dtype.itemsize
             data, start = ids.tobytes(), 0
-            for part, end in zip(new, ends.tolist(), strict=True):
+            for part, end in zip(some, ends.tolist(), strict=True):
                 known[part] = data[start:end]
                 start = end + self.dtype.itemsize
         for word, parts in split.items():
@@ -99,17 +105,48 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as they stand in a token file."""
-        if self._OTHER_SPACE.search(text):
-            return self._encode(text).tobytes()
-        first, *words = text.split(" ")
-        new = set(words).difference(self.words)
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text as they stand in a token file."""
+        start = chars = 0
+        for end, text in enumerate(texts, 1):
+            chars += len(text)
+            if chars >= _RUN_CHARS or end == len(texts):
+                yield from self._encode_run(texts[start:end])
+                start, chars = end, 0
+
+    def _encode_run(self, texts: list[str]) -> Iterator[bytes]:
+        """:meth:`encode_all` for texts that fit in memory together: each different word is looked up once."""
+        whole = [self._OTHER_SPACE.search(text) is not None for text in texts]
+        halves = [("", "", "") if odd else text.partition(" ") for odd, text in zip(whole, texts)]
+        firsts = [f"\n{first}" if first else "" for first, _, _ in halves]
+        # A text without a space has no words after its first: null, as an empty text would split into one word.
+        split = pc.split_pattern(pa.array([rest if space else None for _, space, rest in halves], pa.large_string()), " ")
+        found = split.flatten().dictionary_encode()
+        words, at = found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy()
+
+        used = {*words, *(first for first in firsts if 0 < len(first) <= _FIRST_CHARS)}
+        new = used.difference(self.words)
         if new:
             if len(self.words) + len(new) > self.max_words:
                 self.words = {"\n": self.line_feed.tobytes()}
-                new = set(words)
+                new = used
             self._learn(new)
-        start = self.words.get(f"\n{first}") if first else b""
-        return (self._encode(first).tobytes() if start is None else start) + b"".join(map(self.words.__getitem__, words))
+        known = [self.words[word] for word in words]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // self.dtype.itemsize
+        begin, n_ids = (np.cumsum(size) - size)[at], size[at]
+        ends = np.cumsum(n_ids)
+        places = np.repeat(begin - ends + n_ids, n_ids) + np.arange(n_ids.sum())
+        ids = np.frombuffer(b"".join(known), self.dtype)[places]
+        n_words = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(n_words))].tolist()
+        for text, odd, first, low, high in zip(texts, whole, firsts, bounds, bounds[1:]):
+            if odd:
+                yield self._encode(text).tobytes()
+            else:
+                start = self.words.get(first) if first else b""
+                yield (self._encode(first[1:]).tobytes() if start is None else start) + ids[low:high].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -133,8 +170,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         for batch in batches:
             if len(batch) and not outs:
                 outs = [store.open_output_stream(f"{root}/{attempt}.{kind}") for kind in PARTS]
-            for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = encoder.encode(text) + end
+            for doc_id, text_ids in zip(batch["id"], encoder.encode_all(batch["text"].tolist())):
+                ids = text_ids + end
                 outs[0].write(ids)
                 outs[1].write(np.array([n_ids], "<i8").tobytes())
                 outs[2].write(np.array([NO_ID if pd.isna(doc_id) else doc_id], "<i8").tobytes())

@@ -68,6 +68,19 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     encoder.encode("four three!\nOne two")
 
 
+def test_words_of_many_texts_are_encoded_together(monkeypatch):
+    encoder, plain = token_files.WordEncoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    plain.encode_special_tokens = True
+    # Made-up words, each new to the encoder.
+    texts = [f"start{n}! word{n}\nline{n}, 's{n}" for n in range(50)] + ["", "one", "two  spaces", " one", "...\none two", "one", "long" * 20 + " two"]
+    calls, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: calls.append(text) or encode(text))
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode_all(texts)]
+    assert got == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(calls) == 3  # all new words, the text with a longer space, and the long beginning
+    assert max(map(len, encoder.words)) < 80
+
+
 def test_no_documents(spark, no_docs, scratch):
     assert bpe.encode(no_docs, RANKS).count() == 0
     token_files.write_tokens(no_docs, f"{scratch}/none", VOCABULARY)
