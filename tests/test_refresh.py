@@ -70,6 +70,23 @@ def test_nonnegative_solution_is_optimal():
     assert not fold_in.solve_nonnegative(np.eye(2), np.array([-1.0, 0.0])).any()
 
 
+def test_solving_many_problems_at_once_equals_solving_each():
+    rng = np.random.default_rng(7)
+    v = rng.normal(size=(300, 12, 8))
+    grams, targets = v.transpose(0, 2, 1) @ v + 0.1 * np.eye(8), rng.normal(size=(300, 8))
+    want = [fold_in.solve_nonnegative(g, t) for g, t in zip(grams, targets)]
+    assert np.allclose(fold_in.solve_each(grams, targets), want, atol=1e-8)
+    assert np.allclose((grams @ fold_in.solve_each(grams, targets, nonnegative=False)[..., None])[..., 0], targets)
+
+
+def test_folding_in_sends_no_vector_along_with_a_rating(spark, capsys):
+    films = _vectors(spark, np.eye(4), "film_id")
+    ratings = spark.createDataFrame([(u, f, 3.0) for u in range(5) for f in range(4)], "user_id long, film_id long, rating float")
+    folded = fold_in.fold_in_users(ratings, films)
+    folded.explain()
+    assert "Join" not in capsys.readouterr().out and folded.count() == 5
+
+
 def test_folding_in_sums_heavy_users_in_parts(spark, monkeypatch):
     rng = np.random.default_rng(3)
     films = rng.gamma(0.5, 1, (40, 4)).astype(np.float32)
